@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signal_lake.operators.quantiles import latency_summary as _latency_summary
-from signal_lake.plans import reports
+from signal_lake.plans import analytics, reports
+from signal_lake.plans.views import register_signal_views
+from signal_lake.session import scratch_path
 from signal_lake.sources.tables import read_signals, read_table
 
 TIMELINE_COLUMNS = ["position", "timestamp", "timestamp_ms", "signal_type", "pod", "event_type", "metric_name", "message"]
@@ -88,3 +90,158 @@ def latency_summary(spark: SparkSession, root: str) -> DataFrame:
 def gateway_latency_by_operation(spark: SparkSession, root: str) -> DataFrame:
     """p50, p99 and max gateway request time in seconds per gateway operation."""
     return _latency_summary(telemetry(spark, root), ["gw_operation"], "gw_request_duration_ms")
+
+
+# --- analyses over telemetry -------------------------------------------------------
+
+
+def tumbling_window(spark: SparkSession, root: str, width_ms: int = analytics.MINUTE_MS) -> DataFrame:
+    """Rows per signal kind in one-minute buckets of event time."""
+    return analytics.tumbling_counts(telemetry(spark, root), width_ms)
+
+
+def clock_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per signal kind and signed gap between text timestamp and epoch ms (within 500 ms)."""
+    return analytics.clock_skew(telemetry(spark, root))
+
+
+def dedup_signals(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Drop shipper retries: write one copy of each repeated row with its copy count, then summarize.
+
+    The deduplicated table (72 columns plus ``copies``) is written to
+    ``output`` (default: a new folder under the shared checkpoint folder);
+    the summary reads it back, so the dedup runs once.
+    """
+    path = output or scratch_path(spark, "deduplicated-telemetry")
+    analytics.deduplicate(telemetry(spark, root)).write.mode("overwrite").parquet(path)
+    return analytics.dedup_summary(spark.read.parquet(path))
+
+
+def metric_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.metric_rollup(telemetry(spark, root))
+
+
+def experiment_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.experiment_scorecard(telemetry(spark, root))
+
+
+def daily_signal_counts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.daily_signal_counts(telemetry(spark, root))
+
+
+def metric_name_sets(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.metric_name_sets(telemetry(spark, root))
+
+
+def scenario_config_struct(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.scenario_config_struct(telemetry(spark, root))
+
+
+def pseudonymize_pods(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.pseudonymize_pods(telemetry(spark, root))
+
+
+def pod_workload_names(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.pod_workload_names(telemetry(spark, root))
+
+
+def log_error_signatures(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.log_error_signatures(telemetry(spark, root))
+
+
+def duration_log_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.duration_log_histogram(telemetry(spark, root))
+
+
+def report_event_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.report_event_type_counts(spark, telemetry(spark, root))
+
+
+def promote_raw_fields(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.promote_raw_fields(telemetry(spark, root))
+
+
+def experiments_above_average_kills(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.experiments_above_average_kills(telemetry(spark, root))
+
+
+def minute_grid_gaps(spark: SparkSession, root: str, experiment: str = reports.DEFAULT_EXPERIMENT) -> DataFrame:
+    return analytics.minute_grid_gaps(telemetry(spark, root), experiment)
+
+
+def cpu_threshold_grid(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cpu_threshold_grid(telemetry(spark, root))
+
+
+def experiment_footprint(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.experiment_footprint(telemetry(spark, root))
+
+
+def signal_volume_cube(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.signal_volume_cube(telemetry(spark, root))
+
+
+def run_duration_regression(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.run_duration_regression(telemetry(spark, root))
+
+
+def approx_gateway_p99(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_gateway_p99(telemetry(spark, root))
+
+
+def approx_pod_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_pod_cardinality(telemetry(spark, root))
+
+
+def scenario_sequences(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.scenario_sequences(telemetry(spark, root))
+
+
+def experiment_health_flags(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.experiment_health_flags(telemetry(spark, root))
+
+
+def run_speed_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.run_speed_distribution(telemetry(spark, root))
+
+
+def rolling_cpu(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rolling_cpu(telemetry(spark, root))
+
+
+def poll_tick_deltas(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.poll_tick_deltas(telemetry(spark, root))
+
+
+def last_poll_per_scenario(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.last_poll_per_scenario(telemetry(spark, root))
+
+
+def scenarios_in_both(
+    spark: SparkSession, root: str, a: str = reports.DEFAULT_EXPERIMENT, b: str = reports.DEFAULT_EXPERIMENT + " "
+) -> DataFrame:
+    return analytics.scenarios_in_both(telemetry(spark, root), a, b)
+
+
+def new_drop_paths(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.new_drop_paths(telemetry(spark, root))
+
+
+def tool_usage(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.tool_usage(read_table(spark, root, "query_log"))
+
+
+def experiment_results_view(spark: SparkSession, root: str) -> DataFrame:
+    """Define the ``experiment_results`` view over telemetry and return its rows."""
+    return analytics.define_experiment_results_view(telemetry(spark, root))
+
+
+def connectivity_outages(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.connectivity_outages(telemetry(spark, root))
+
+
+def signal_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Register one ``events_<kind>`` view per signal kind and return each view's row count."""
+    df = telemetry(spark, root)
+    register_signal_views(df)
+    return analytics.signal_kind_counts(df)

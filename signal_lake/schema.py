@@ -139,15 +139,22 @@ def event_date(ts_ms: Column | str = "timestamp_ms", ts_text: Column | str = "ti
     return F.coalesce(F.to_date(F.timestamp_millis(ms)), F.to_date(parse_iso_instant(text)))
 
 
+# Timestamp spellings read as UTC instants: millisecond ISO text ending in Z
+# or +00:00, and space-separated text without millis.
+ISO_MILLIS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}(Z|[+]00:00)$"
+PLAIN_SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
 def parse_iso_instant(text: Column) -> Column:
     """Read the timestamp spellings that shippers send as an instant (UTC).
 
     Accepted forms: ``YYYY-MM-DDTHH:MM:SS.sssZ``, the same with ``+00:00``, and
     ``YYYY-MM-DD HH:MM:SS`` taken as UTC. Anything else gives NULL.
     """
-    return F.coalesce(
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")),
+    iso_z = text.rlike(ISO_MILLIS_PATTERN)
+    plain = text.rlike(PLAIN_SECONDS_PATTERN)
+    return F.when(iso_z, F.try_to_timestamp(F.substring(text, 1, 23), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS"))).when(
+        plain, F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
     )
 
 

@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (2, "nan")
-        return (3, round(v, 6))
+        return (3, float(f"{v:.9g}"))
     if isinstance(v, int):
         return (3, float(v)) if abs(v) < 2**53 else (3, v)
     if isinstance(v, datetime):
@@ -55,7 +55,7 @@ def spark_rows(df):
         out = []
         for v in r:
             if hasattr(v, "asDict"):
-                v = tuple(v)
+                v = v.asDict(recursive=True)
             out.append(v)
         rows.append(tuple(out))
     return df.columns, rows
