@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signal_lake.operators.quantiles import latency_summary as _latency_summary
-from signal_lake.plans import analytics, reports
+from signal_lake.plans import analytics, correlations, reports
 from signal_lake.plans.views import register_signal_views
 from signal_lake.session import scratch_path
 from signal_lake.sources.tables import read_signals, read_table
@@ -245,3 +245,26 @@ def signal_tables(spark: SparkSession, root: str) -> DataFrame:
     df = telemetry(spark, root)
     register_signal_views(df)
     return analytics.signal_kind_counts(df)
+
+
+# --- time correlation ---------------------------------------------------------------
+
+
+def join_interval(spark: SparkSession, root: str, before_ms: int = 5_000, after_ms: int = 0) -> DataFrame:
+    """Each subprocess kill with every CPU sample of its experiment in the five seconds up to it."""
+    return correlations.kills_with_cpu_window(telemetry(spark, root), before_ms, after_ms)
+
+
+def join_tolerance(spark: SparkSession, root: str, tolerance_ms: int = 10_000) -> DataFrame:
+    """Kills and connectivity losses of the same experiment within ten seconds either way."""
+    return correlations.kills_near_connectivity_loss(telemetry(spark, root), tolerance_ms)
+
+
+def join_asof(spark: SparkSession, root: str, tolerance_ms: int = 60_000) -> DataFrame:
+    """Each kill with the nearest CPU sample of its experiment within a minute."""
+    return correlations.nearest_cpu_to_kills(telemetry(spark, root), tolerance_ms)
+
+
+def cpu_before_kills(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment, kills preceded by CPU saturation in the five seconds before."""
+    return correlations.cpu_before_kills(telemetry(spark, root))
