@@ -7,7 +7,13 @@ values the reports have always used and can be overridden by keyword.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from signal_lake.lake import datasets, lifecycle, rebuild, refine, silver
+from signal_lake.lake.layout import LakePaths
 
 from signal_lake.operators.quantiles import latency_summary as _latency_summary
 from signal_lake.plans import analytics, correlations, reports
@@ -268,3 +274,104 @@ def join_asof(spark: SparkSession, root: str, tolerance_ms: int = 60_000) -> Dat
 def cpu_before_kills(spark: SparkSession, root: str) -> DataFrame:
     """Per experiment, kills preceded by CPU saturation in the five seconds before."""
     return correlations.cpu_before_kills(telemetry(spark, root))
+
+
+# --- lake: refinement, audit, lifecycle ----------------------------------------------
+
+SILVER_RESULT_COLUMNS = [
+    "file_path", "line_no", "signal_type", "event_date", "timestamp", "timestamp_ms",
+    "experiment_id", "metric_value", "dst_port", "raw",
+]
+
+
+def refine_batch(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Refine every landed Bronze line into a Silver lake and return the Silver rows.
+
+    Writes Silver (partitioned by kind, date and batch), the quarantine, the
+    per-file audit and the progress record under ``lake_root`` (default: a
+    new folder under the shared checkpoint folder). Running it again over
+    the same lake adds nothing.
+    """
+    lake = LakePaths(lake_root or scratch_path(spark, "lake"))
+    silver.refine_batch(spark, read_table(spark, root, "bronze_lines"), lake)
+    return silver.read_silver(spark, lake).select(*SILVER_RESULT_COLUMNS)
+
+
+def rebuild_silver(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Rebuild all of Silver from every Bronze line into a fresh Silver folder, then switch readers to it."""
+    lake = LakePaths(lake_root or scratch_path(spark, "lake"))
+    fresh = rebuild.rebuild_silver(spark, read_table(spark, root, "bronze_lines"), lake)
+    return silver.read_silver(spark, fresh).select(*SILVER_RESULT_COLUMNS)
+
+
+def stream_catchup(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows of the Bronze files that the lake listing shows without a refined copy."""
+    listing = read_table(spark, root, "lake_files")
+    refined_keys = listing.select(lifecycle.refined_copy_key(F.col("path")).alias("_x")).filter(
+        F.col("path").startswith("silver/")
+    )
+    lines = read_table(spark, root, "bronze_lines").withColumn("_x", lifecycle.refined_copy_key(F.col("file_path")))
+    missed = lines.join(refined_keys, "_x", "left_anti").drop("_x")
+    return refine.refine_lines(missed).select(*SILVER_RESULT_COLUMNS)
+
+
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every Bronze line that cannot become a Silver row, with its file, line number and kind."""
+    lines = read_table(spark, root, "bronze_lines").filter(refine.is_bronze_ndjson(F.col("file_path")))
+    return refine.quarantined_lines(refine.classify_lines(lines))
+
+
+def stream_ingest_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per Bronze file: lines that became Silver rows, bad lines and blank lines."""
+    lines = read_table(spark, root, "bronze_lines").filter(refine.is_bronze_ndjson(F.col("file_path")))
+    return refine.ingest_stats(refine.classify_lines(lines))
+
+
+def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical numeric fields whose JSON kind varies between raw lines."""
+    return refine.schema_drift(read_table(spark, root, "bronze_lines"))
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per signal kind: how many raw lines landed over six hours after their event time."""
+    return refine.late_arrivals(read_table(spark, root, "bronze_lines"), read_table(spark, root, "lake_files"))
+
+
+def conform_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Experiment-result dataset lines in the canonical schema (selected columns shown)."""
+    rows = datasets.conform_dataset_lines(read_table(spark, root, "dataset_lines"))
+    return rows.select(
+        "data_file", "line_no", "experiment_id", "scenario", "timestamp_ms", "pods_requested", "running",
+        "injection_rate", "timestamp", "raw",
+    )
+
+
+def unrefined_bronze_files(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.unrefined_files(read_table(spark, root, "lake_files"))
+
+
+def file_inventory(spark: SparkSession, root: str, now: datetime = lifecycle.DEFAULT_NOW) -> DataFrame:
+    return lifecycle.inventory(read_table(spark, root, "lake_files"), now)
+
+
+def compact_aged(spark: SparkSession, root: str, now: datetime = lifecycle.DEFAULT_NOW) -> DataFrame:
+    """The compaction plan for the listed lake: aged, refined Bronze files with their good-line counts."""
+    return lifecycle.compaction_plan(read_table(spark, root, "lake_files"), read_table(spark, root, "bronze_lines"), now)
+
+
+def expire_aged(spark: SparkSession, root: str, now: datetime = lifecycle.DEFAULT_NOW) -> DataFrame:
+    """Kept and expired rows per signal kind under 30-day retention by row time."""
+    return lifecycle.retention_counts(telemetry(spark, root), now)
+
+
+def manifest_file_status(spark: SparkSession, root: str) -> DataFrame:
+    return datasets.manifest_status(read_table(spark, root, "dataset_manifest"), read_table(spark, root, "dataset_lines"))
+
+
+def ingest_datasets(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Land the manifest's datasets in a Bronze folder and return what landed per name."""
+    lake = LakePaths(lake_root or scratch_path(spark, "lake"))
+    landed, _ = datasets.ingest_datasets(
+        read_table(spark, root, "dataset_manifest"), read_table(spark, root, "dataset_lines"), lake
+    )
+    return landed
