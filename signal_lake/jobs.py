@@ -12,7 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signal_lake.lake import datasets, lifecycle, rebuild, refine, silver
+from signal_lake.lake import datasets, gold, lifecycle, rebuild, refine, silver
+from signal_lake.sources import external
 from signal_lake.lake.layout import LakePaths
 
 from signal_lake.operators.quantiles import latency_summary as _latency_summary
@@ -375,3 +376,21 @@ def ingest_datasets(spark: SparkSession, root: str, lake_root: str | None = None
         read_table(spark, root, "dataset_manifest"), read_table(spark, root, "dataset_lines"), lake
     )
     return landed
+
+
+# --- Gold and exports --------------------------------------------------------------------
+
+
+def materialize_gold(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Build both Gold aggregates from all telemetry, publish each whole, and report row counts."""
+    lake = LakePaths(lake_root or scratch_path(spark, "lake"))
+    return gold.materialize_gold(spark, telemetry(spark, root), lake)
+
+
+def export_partitioned(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Store telemetry as Parquet partitioned by kind and UTC date, and report rows per partition."""
+    path = output or scratch_path(spark, "export")
+    df = telemetry(spark, root).withColumn("event_date", F.to_date(F.timestamp_millis("timestamp_ms")))
+    external.export_partitioned(df, path, ["signal_type", "event_date"])
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields])
+    return external.partition_counts(spark, path, schema, ["signal_type", "event_date"])
