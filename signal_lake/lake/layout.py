@@ -7,7 +7,10 @@
     <root>/gold/<table>/              one Parquet table per aggregate
     <root>/_quarantine/               bad lines, partitioned by batch_id
     <root>/_audit/ingest_stats/       per-file refinement counts, partitioned by batch_id
-    <root>/_progress/refined_files/   Bronze files already refined, partitioned by batch_id
+    <root>/_progress/refined_files/   Bronze files already refined, partitioned by batch_id (the commit record)
+    <root>/_progress/compacted/       Bronze sources replaced by a compacted Parquet copy
+    <root>/_progress/expired_bronze/  Bronze files past retention
+    <root>/_progress/retention/       retention cutoffs applied to Silver
     <root>/_checkpoints/<query>/      streaming checkpoints
 
 Any Hadoop-compatible URI works as a root; local paths are used in tests.
@@ -53,5 +56,17 @@ class LakePaths:
     def progress(self) -> str:
         return self._join("_progress", f"refined_files-{self.silver_dir}" if self.silver_dir != "silver" else "refined_files")
 
+    @property
+    def retention(self) -> str:
+        return self._join("_progress", "retention")
+
+    @property
+    def compacted(self) -> str:
+        return self._join("_progress", "compacted")
+
+    @property
+    def expired_bronze(self) -> str:
+        return self._join("_progress", "expired_bronze")
+
     def checkpoint(self, name: str) -> str:
         return self._join("_checkpoints", name)
