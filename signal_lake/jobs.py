@@ -17,7 +17,8 @@ from signal_lake.sources import external
 from signal_lake.lake.layout import LakePaths
 
 from signal_lake.operators.quantiles import latency_summary as _latency_summary
-from signal_lake.plans import analytics, correlations, reports
+from signal_lake.operators import graph
+from signal_lake.plans import analytics, correlations, replay, reports, sql_surface
 from signal_lake.plans.views import register_signal_views
 from signal_lake.session import scratch_path
 from signal_lake.sources.tables import read_signals, read_table
@@ -394,3 +395,43 @@ def export_partitioned(spark: SparkSession, root: str, output: str | None = None
     external.export_partitioned(df, path, ["signal_type", "event_date"])
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields])
     return external.partition_counts(spark, path, schema, ["signal_type", "event_date"])
+
+
+# --- SQL, tools and the request log --------------------------------------------------------
+
+DEFAULT_SQL = "SELECT signal_type, tumbling_window(timestamp_ms, 60000) AS minute, count(*) AS rows FROM events GROUP BY 1, 2"
+
+
+def sql_query(spark: SparkSession, root: str, statement: str = DEFAULT_SQL, args: dict | None = None) -> DataFrame:
+    """Run a SQL statement over the lake's tables (``events``, ``events_<kind>``, ``query_log``) and time functions."""
+    sql_surface.register_tables(spark, telemetry(spark, root), read_table(spark, root, "query_log"))
+    return sql_surface.run_sql(spark, statement, args)
+
+
+def sql_table_functions(spark: SparkSession, root: str, experiment: str = reports.DEFAULT_EXPERIMENT) -> DataFrame:
+    """The burst summary called as a SQL table function, with the experiment passed as a value."""
+    sql_surface.register_tables(spark, telemetry(spark, root))
+    return spark.sql("SELECT * FROM burst_summary(:experiment)", args={"experiment": experiment})
+
+
+def report_tool(spark: SparkSession, root: str, tool: str = "bottlenecks", **args) -> DataFrame:
+    """Run a named report tool with its arguments (default: bottlenecks of the default experiment)."""
+    return sql_surface.run_tool(spark, telemetry(spark, root), tool, **args)
+
+
+def replay_query_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged request with its logged and its replayed row count."""
+    return replay.replay(read_table(spark, root, "query_log"), telemetry(spark, root))
+
+
+HOT_GATEWAY_POD = "token-gateway-7f9c5d8b44-hx2lq"
+
+
+def flow_reachability(spark: SparkSession, root: str, start: str = HOT_GATEWAY_POD) -> DataFrame:
+    """Pods reachable from a start pod along forwarded flows, with the least number of hops."""
+    df = telemetry(spark, root)
+    edges = df.filter(
+        (F.col("signal_type") == "flow") & (F.col("verdict") == "FORWARDED")
+        & F.col("src_pod").isNotNull() & F.col("dst_pod").isNotNull()
+    )
+    return graph.reachable(edges, start, "src_pod", "dst_pod").select(F.col("node").alias("pod"), "hops")
