@@ -62,3 +62,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def spread(df, min_partitions: int | None = None):
+    """Give CPU-heavy per-row work at least the cluster's parallelism.
+
+    Small inputs (one Parquet row group, one text file) scan as a single
+    task; they are redistributed round-robin. Inputs that already have
+    enough partitions, as any large input has, are returned unchanged, so
+    no shuffle is added at scale.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
