@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signal_lake.lake.layout import LakePaths
-from signal_lake.lake.refine import GOOD, canonical_columns, classify_lines
+from signal_lake.lake.refine import GOOD, classify_lines, with_canonical_columns
 from signal_lake.sources.files import write_text_files
 
 DATASET_KIND_DIR = "bronze/signal_type=experiment_result"
@@ -67,6 +67,4 @@ def ingest_datasets(manifest: DataFrame, lines: DataFrame, lake: LakePaths) -> t
 def conform_dataset_lines(lines: DataFrame) -> DataFrame:
     """Dataset lines that are JSON objects, in the canonical schema, with ``data_file`` and ``line_no``."""
     classified = classify_lines(lines)
-    return classified.filter(F.col("_status") == GOOD).select(
-        "data_file", "line_no", *canonical_columns(F.col("_members"))
-    )
+    return with_canonical_columns(classified.filter(F.col("_status") == GOOD), ["data_file", "line_no"])

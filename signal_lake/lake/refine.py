@@ -74,9 +74,12 @@ def json_kind(member: Column) -> Column:
     return F.schema_of_variant(member)
 
 
-def typed_member(member: Column, kind: str) -> Column:
-    """Apply the type rule of a canonical column of type ``kind`` to one JSON member."""
-    t = json_kind(member)
+def typed_member(member: Column, kind: str, t: Column | None = None) -> Column:
+    """Apply the type rule of a canonical column of type ``kind`` to one JSON member.
+
+    ``t`` is the member's variant type name when already computed.
+    """
+    t = json_kind(member) if t is None else t
     as_text = F.try_variant_get(member, "$", "string")
     is_number = t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
     if kind == "string":
@@ -105,21 +108,56 @@ def unknown_members_json(members: Column) -> Column:
     return F.when(F.size(extra) > 0, F.to_json(extra))
 
 
-def canonical_columns(members: Column, path: Column | None = None) -> list[Column]:
-    """The 72 canonical columns of a parsed line, by the type rules.
+def _rule_sql(i: int, kind: str) -> str:
+    """The type rule for member ``_m<i>`` with JSON type ``_t<i>``, as a SQL expression."""
+    m, t = f"_m{i}", f"_t{i}"
+    text = f"try_variant_get({m}, '$', 'string')"
+    dbl = f"try_variant_get({m}, '$', 'double')"
+    ints = ", ".join(f"'{x}'" for x in INTEGER_TYPES)
+    number = f"({t} IN ({ints}) OR startswith({t}, 'DECIMAL') OR {t} IN ('DOUBLE', 'FLOAT'))"
+    if kind == "string":
+        return f"CASE WHEN {t} = 'STRING' THEN {text} END"
+    if kind == "boolean":
+        return f"CASE WHEN {t} = 'BOOLEAN' THEN try_variant_get({m}, '$', 'boolean') END"
+    if kind == "double":
+        return (
+            f"CASE WHEN {number} THEN {dbl} "
+            f"WHEN {t} = 'STRING' AND {text} RLIKE '{QUOTED_NUMBER}' THEN try_cast({text} AS DOUBLE) END"
+        )
+    if kind == "long":
+        return (
+            f"CASE WHEN {t} IN ({ints}) THEN try_variant_get({m}, '$', 'bigint') "
+            f"WHEN {number} AND {dbl} = floor({dbl}) AND abs({dbl}) < {LONG_RANGE} THEN try_variant_get({m}, '$', 'bigint') "
+            f"WHEN {t} = 'STRING' AND {text} RLIKE '{QUOTED_INTEGER}' THEN try_cast({text} AS BIGINT) END"
+        )
+    raise ValueError(f"unknown column type {kind!r}")
+
+
+def with_canonical_columns(df: DataFrame, keep: list[str], path: str | None = None) -> DataFrame:
+    """The 72 canonical columns of parsed lines (``_members``), by the type rules, after ``keep``.
 
-    ``signal_type`` falls back to the path's directory and ``raw`` holds the
-    unknown members, else the line's own ``raw`` string.
+    Built in three narrow projections (member lookup, its JSON type once,
+    the rule). The rules are written as SQL expressions so the plan is
+    built in a few calls, which matters when every micro-batch builds it.
+    ``signal_type`` falls back to the path's directory and ``raw`` holds
+    the unknown members, else the line's own ``raw`` string.
     """
-    cols = []
-    for name, kind in CANONICAL_COLUMNS:
-        value = typed_member(members[name], kind)
+    n = len(CANONICAL_COLUMNS)
+    carried = [*keep, *([path] if path and path not in keep else [])]
+    quoted = [f"`{c}`" for c in carried]
+    looked = df.select(*carried, unknown_members_json(F.col("_members")).alias("_extra"), "_members").selectExpr(
+        *quoted, "_extra", *[f"_members['{name}'] AS _m{i}" for i, (name, _) in enumerate(CANONICAL_COLUMNS)]
+    )
+    kinds = looked.selectExpr("*", *[f"schema_of_variant(_m{i}) AS _t{i}" for i in range(n)])
+    exprs = []
+    for i, (name, kind) in enumerate(CANONICAL_COLUMNS):
+        rule = _rule_sql(i, kind)
         if name == "signal_type" and path is not None:
-            value = F.coalesce(value, path_signal_type(path))
+            rule = f"coalesce({rule}, nullif(regexp_extract(`{path}`, '(?:^|/)signal_type=([^/]+)/', 1), ''))"
         if name == "raw":
-            value = F.coalesce(unknown_members_json(members), value)
-        cols.append(value.alias(name))
-    return cols
+            rule = f"coalesce(_extra, {rule})"
+        exprs.append(f"{rule} AS `{name}`")
+    return kinds.selectExpr(*[f"`{c}`" for c in keep], *exprs)
 
 
 def classify_lines(lines: DataFrame, path_col: str = "file_path") -> DataFrame:
@@ -133,9 +171,7 @@ def classify_lines(lines: DataFrame, path_col: str = "file_path") -> DataFrame:
 def silver_rows(classified: DataFrame, path_col: str = "file_path", line_col: str = "line_no") -> DataFrame:
     """Good lines as Silver rows: the source position, the 72 canonical columns and ``event_date``."""
     good = classified.filter(F.col("_status") == GOOD)
-    typed = good.select(
-        F.col(path_col).alias(path_col), F.col(line_col).alias(line_col), *canonical_columns(F.col("_members"), F.col(path_col))
-    )
+    typed = with_canonical_columns(good, [path_col, line_col], path_col)
     return typed.withColumn("event_date", event_date())
 
 
