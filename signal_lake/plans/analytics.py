@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signal_lake.functions.time import asof_nearest, tumbling_window
+from signal_lake.operators.sequence import DAY_MS, with_halo
 from signal_lake.plans.reports import (
     BURST_COMPLETE,
     CONNECTIVITY_LOST,
@@ -505,11 +506,13 @@ def run_speed_distribution(df: DataFrame) -> DataFrame:
     )
 
 
-def rolling_cpu(df: DataFrame, last_n: int = 5, range_ms: int = MINUTE_MS) -> DataFrame:
+def rolling_cpu(df: DataFrame, last_n: int = 5, range_ms: int = MINUTE_MS, bin_ms: int = DAY_MS) -> DataFrame:
     """Mean of the last five samples and of the trailing minute, per pod and CPU metric.
 
-    Exact repeats are collapsed first; both frames are bounded, so each task
-    streams its sorted rows with a small window buffer.
+    Exact repeats are collapsed first. Each pod's samples are split into
+    time bins with the rows the frames reach across a bin edge copied in
+    (``operators.sequence``), so a pod with a huge share of samples still
+    spreads over many tasks.
     """
     samples = (
         _cpu_samples(df)
@@ -524,19 +527,27 @@ def rolling_cpu(df: DataFrame, last_n: int = 5, range_ms: int = MINUTE_MS) -> Da
         .select("experiment_id", "pod", "metric_name", "timestamp_ms", "metric_value")
     )
     keys = ["experiment_id", "pod", "metric_name"]
-    by_rows = Window.partitionBy(*keys).orderBy("timestamp_ms", "metric_value").rowsBetween(-(last_n - 1), 0)
-    by_time = Window.partitionBy(*keys).orderBy("timestamp_ms").rangeBetween(-range_ms, 0)
-    return samples.select(
+    split = with_halo(samples, keys, "timestamp_ms", ["timestamp_ms", "metric_value"], bin_ms,
+                      rows_before=last_n - 1, ms_before=range_ms)
+    part = [*keys, "_bin"]
+    by_rows = Window.partitionBy(*part).orderBy("timestamp_ms", "metric_value").rowsBetween(-(last_n - 1), 0)
+    by_time = Window.partitionBy(*part).orderBy("timestamp_ms").rangeBetween(-range_ms, 0)
+    return split.select(
         *keys,
         "timestamp_ms",
         "metric_value",
+        "_halo",
         F.avg("metric_value").over(by_rows).alias("avg_last5"),
         F.avg("metric_value").over(by_time).alias("avg_1min"),
-    )
+    ).filter(~F.col("_halo")).drop("_halo")
+
 
+def poll_tick_deltas(df: DataFrame, bin_ms: int = DAY_MS) -> DataFrame:
+    """Change in running pods and time since the previous poll tick of each scenario.
 
-def poll_tick_deltas(df: DataFrame) -> DataFrame:
-    """Change in running pods and time since the previous poll tick of each scenario."""
+    Scenarios are split into time bins with one neighbouring tick copied in
+    on each side, so a long scenario does not sit in one task.
+    """
     ticks = (
         df.filter(
             (F.col("event_type") == POLL_TICK)
@@ -547,10 +558,12 @@ def poll_tick_deltas(df: DataFrame) -> DataFrame:
         .dropDuplicates()
         .select("experiment_id", "scenario", "timestamp_ms", "running")
     )
-    w = Window.partitionBy("experiment_id", "scenario").orderBy("timestamp_ms", F.col("running").asc_nulls_last())
+    keys = ["experiment_id", "scenario"]
+    split = with_halo(ticks, keys, "timestamp_ms", ["timestamp_ms", "running"], bin_ms, rows_before=1, rows_after=1)
+    w = Window.partitionBy(*keys, "_bin").orderBy("timestamp_ms", F.col("running").asc_nulls_last())
     prev_running = F.lag("running").over(w)
     prev_ms = F.lag("timestamp_ms").over(w)
-    return ticks.select(
+    return split.select(
         "experiment_id",
         "scenario",
         "timestamp_ms",
@@ -559,7 +572,8 @@ def poll_tick_deltas(df: DataFrame) -> DataFrame:
         (F.col("running") - prev_running).alias("running_delta"),
         (F.col("timestamp_ms") - prev_ms).alias("gap_ms"),
         F.lead("timestamp_ms").over(w).alias("next_ms"),
-    )
+        "_halo",
+    ).filter(~F.col("_halo")).drop("_halo")
 
 
 def last_poll_per_scenario(df: DataFrame) -> DataFrame:
@@ -637,7 +651,7 @@ def define_experiment_results_view(df: DataFrame, name: str = "experiment_result
     return df.sparkSession.table(name)
 
 
-def connectivity_outages(df: DataFrame) -> DataFrame:
+def connectivity_outages(df: DataFrame, bin_ms: int = DAY_MS) -> DataFrame:
     """Outages per experiment from connectivity lost and resumed events of each pod.
 
     Within a pod, events go in time order with a loss before a resume at the
@@ -655,15 +669,19 @@ def connectivity_outages(df: DataFrame) -> DataFrame:
         .dropDuplicates()
         .select("experiment_id", "pod", "timestamp_ms", "event_type")
     )
-    is_resume = (F.col("event_type") == CONNECTIVITY_RESUMED).cast("int")
-    w = Window.partitionBy("experiment_id", "pod").orderBy("timestamp_ms", is_resume)
-    losses = ev.select(
+    ev = ev.withColumn("_resume", (F.col("event_type") == CONNECTIVITY_RESUMED).cast("int"))
+    # Pods are split into time bins with the next event copied in, so a
+    # pod that flaps all month does not sit in one task.
+    split = with_halo(ev, ["experiment_id", "pod"], "timestamp_ms", ["timestamp_ms", "_resume"], bin_ms, rows_after=1)
+    w = Window.partitionBy("experiment_id", "pod", "_bin").orderBy("timestamp_ms", "_resume")
+    losses = split.select(
         "experiment_id",
         "timestamp_ms",
         "event_type",
+        "_halo",
         F.lead("event_type").over(w).alias("_next"),
         F.lead("timestamp_ms").over(w).alias("_next_ms"),
-    ).filter(F.col("event_type") == CONNECTIVITY_LOST)
+    ).filter((F.col("event_type") == CONNECTIVITY_LOST) & ~F.col("_halo"))
     closed = F.coalesce(F.col("_next") == CONNECTIVITY_RESUMED, F.lit(False))
     return losses.groupBy("experiment_id").agg(
         F.count_if(closed).alias("outages"),
