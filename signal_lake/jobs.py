@@ -435,3 +435,16 @@ def flow_reachability(spark: SparkSession, root: str, start: str = HOT_GATEWAY_P
         & F.col("src_pod").isNotNull() & F.col("dst_pod").isNotNull()
     )
     return graph.reachable(edges, start, "src_pod", "dst_pod").select(F.col("node").alias("pod"), "hops")
+
+
+# --- added lake and report analyses -------------------------------------------------------
+
+
+def shipper_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per shipper and signal kind: files, good, bad, blank and late lines, and the bad-line share."""
+    return refine.shipper_health(read_table(spark, root, "bronze_lines"), read_table(spark, root, "lake_files"))
+
+
+def burst_ramp_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment and scenario: time from the first poll tick to 90% of the peak running pods."""
+    return analytics.burst_ramp_times(telemetry(spark, root))

@@ -269,3 +269,32 @@ def late_arrivals(lines: DataFrame, listing: DataFrame, late_ms: int = 6 * 3_600
             F.max(lag).alias("max_lag_ms"),
         )
     )
+
+
+def shipper_of(path: Column) -> Column:
+    """The shipper directory of a Bronze path (``bronze/<shipper>/...``), NULL for other paths."""
+    return F.nullif(F.regexp_extract(path, r"^bronze/([^/]+)/", 1), F.lit(""))
+
+
+def shipper_health(lines: DataFrame, listing: DataFrame, late_ms: int = 6 * 3_600_000) -> DataFrame:
+    """Per shipper and signal kind: files, line outcomes, late lines and the bad-line share.
+
+    A shipper that starts truncating lines or landing files hours late shows
+    up here before it shows up in the reports.
+    """
+    bronze = lines.filter(is_bronze_ndjson(F.col("file_path")))
+    landed = listing.select(F.col("path").alias("file_path"), F.unix_millis("modified_at").alias("_landed"))
+    classified = classify_lines(bronze).join(landed, "file_path", "left")
+    ev = event_time_of_line(F.col("_members"))
+    s = F.col("_status")
+    out = classified.groupBy(
+        shipper_of(F.col("file_path")).alias("shipper"), path_signal_type(F.col("file_path")).alias("signal_type")
+    ).agg(
+        F.count_distinct("file_path").alias("files"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(s == GOOD).alias("good_lines"),
+        F.count_if(s == BAD).alias("bad_lines"),
+        F.count_if(s == BLANK).alias("blank_lines"),
+        F.count_if(F.col("_landed") - ev > late_ms).alias("late_lines"),
+    )
+    return out.withColumn("bad_share", F.try_divide(F.col("bad_lines").cast("double"), F.col("lines")))

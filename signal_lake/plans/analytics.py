@@ -698,3 +698,33 @@ def signal_kind_counts(df: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.concat(F.lit("events_"), F.col("signal_type")).alias("view_name"), "row_count")
     )
+
+
+def burst_ramp_times(df: DataFrame, share: float = 0.9) -> DataFrame:
+    """Per experiment and scenario: when poll ticks started, when running pods first reached
+    ``share`` of the scenario's peak, and how long that took.
+
+    Two aggregates joined on the group (the peak, then the first tick at or
+    above the mark); both collapse map-side, so a long scenario costs one
+    pass over its ticks.
+    """
+    ticks = df.filter(
+        (F.col("event_type") == POLL_TICK) & F.col("experiment_id").isNotNull() & F.col("timestamp_ms").isNotNull()
+    ).select("experiment_id", "scenario", "timestamp_ms", "running")
+    keys = ["experiment_id", "scenario"]
+    peaks = ticks.groupBy(*keys).agg(
+        F.min("timestamp_ms").alias("first_tick_ms"), F.max("running").alias("peak_running"), F.count(F.lit(1)).alias("ticks")
+    )
+    # NULL scenarios are a group of their own, so the joins compare NULL-safely.
+    marks = peaks.select(*[F.col(k).alias(f"_{k}") for k in keys], F.ceil(F.col("peak_running") * F.lit(share)).cast("long").alias("_mark"))
+    same = F.col("experiment_id").eqNullSafe(F.col("_experiment_id")) & F.col("scenario").eqNullSafe(F.col("_scenario"))
+    reached = (
+        ticks.join(marks, same)
+        .filter(F.col("running") >= F.col("_mark"))
+        .groupBy(F.col("_experiment_id"), F.col("_scenario"))
+        .agg(F.min("timestamp_ms").alias("reached_ms"))
+    )
+    return peaks.join(reached, same, "left").select(
+        *keys, "ticks", "peak_running", "first_tick_ms", "reached_ms",
+        (F.col("reached_ms") - F.col("first_tick_ms")).alias("ramp_ms"),
+    )
