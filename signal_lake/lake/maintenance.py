@@ -112,5 +112,6 @@ def expire(
     stale = lifecycle.bronze_expiry_plan(lifecycle.list_files(spark, lake.root), now, days)
     _append(stale.withColumn("expired_at", F.lit(now).cast("timestamp")), lake.expired_bronze)
     retained = read_silver(spark, lake)
-    gold.materialize_gold(spark, retained.select(*[c for c in retained.columns if c not in ("file_path", "line_no", "batch_id", "event_date")]), lake)
+    gold.materialize_gold(spark, retained.drop("file_path", "line_no", "batch_id", "event_date"), lake)
+    gold.rebuild_partials(spark, retained, lake)
     return counts
