@@ -57,11 +57,12 @@ def with_halo(
     if not (rows_before or rows_after or ms_before):
         return base
     in_bin = Window.partitionBy(*keys, "_bin")
-    ranked = base.select(
-        "*",
-        F.row_number().over(in_bin.orderBy(*[F.col(c).asc_nulls_last() for c in order])).alias("_rn"),
-        F.row_number().over(in_bin.orderBy(*[F.col(c).desc_nulls_first() for c in order])).alias("_rd"),
-    )
+    numbering = []
+    if rows_after:
+        numbering.append(F.row_number().over(in_bin.orderBy(*[F.col(c).asc_nulls_last() for c in order])).alias("_rn"))
+    if rows_before:
+        numbering.append(F.row_number().over(in_bin.orderBy(*[F.col(c).desc_nulls_first() for c in order])).alias("_rd"))
+    ranked = base.select("*", *numbering)
     by_bin = Window.partitionBy(*keys).orderBy("_bin")
     bins = base.select(*keys, "_bin").distinct().select(
         *keys,
@@ -71,8 +72,8 @@ def with_halo(
     )
     empty = F.array().cast("array<bigint>")
     near_end = F.col(time_col) >= F.col("_bin") + F.lit(bin_ms - ms_before) if ms_before else F.lit(False)
-    tail = F.col("_rd") <= rows_before
-    head = F.col("_rn") <= rows_after
+    tail = F.col("_rd") <= rows_before if rows_before else F.lit(False)
+    head = F.col("_rn") <= rows_after if rows_after else F.lit(False)
     # Each row goes at most once to each bin that needs it.
     targets = F.array_distinct(
         F.concat(
