@@ -27,6 +27,7 @@ TIMELINE_COLUMNS = ["position", "timestamp", "timestamp_ms", "signal_type", "pod
 
 
 def telemetry(spark: SparkSession, root: str) -> DataFrame:
+    """The signal table in the canonical schema."""
     return read_signals(spark, root, "telemetry")
 
 
@@ -46,44 +47,54 @@ def timeline_page(
 
 
 def burst_summary(spark: SparkSession, root: str, experiment: str = reports.DEFAULT_EXPERIMENT) -> DataFrame:
+    """Peak pods, injection rate, duration, kills and drops per scenario of one experiment."""
     return reports.burst_summary(telemetry(spark, root), experiment)
 
 
 def experiment_diff(
     spark: SparkSession, root: str, a: str = reports.DEFAULT_EXPERIMENT, b: str = reports.DEFAULT_EXPERIMENT + " "
 ) -> DataFrame:
+    """Completed bursts of two experiments side by side with rate and duration deltas and a verdict."""
     return reports.experiment_diff(telemetry(spark, root), a, b)
 
 
 def bottleneck_rank(spark: SparkSession, root: str, experiment: str = reports.DEFAULT_EXPERIMENT) -> DataFrame:
+    """Up to five ranked bottleneck causes of one experiment with evidence and advice."""
     return reports.bottleneck_rank(telemetry(spark, root), experiment)
 
 
 def phase_breakdown(spark: SparkSession, root: str, experiment: str = reports.DEFAULT_EXPERIMENT) -> DataFrame:
+    """Completed phases of one experiment with their durations, in scenario and time order."""
     return reports.phase_breakdown(telemetry(spark, root), experiment)
 
 
 def flow_summary(spark: SparkSession, root: str, experiment: str = reports.DEFAULT_EXPERIMENT) -> DataFrame:
+    """The 50 busiest network flow groups of one experiment."""
     return reports.flow_summary(telemetry(spark, root), experiment)
 
 
 def prediction_accuracy(spark: SparkSession, root: str, experiment: str = reports.DEFAULT_EXPERIMENT) -> DataFrame:
+    """Predicted against actual throughput and time for one experiment's completed bursts."""
     return reports.prediction_accuracy(telemetry(spark, root), experiment)
 
 
 def config_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Every recorded run ranked by duration among runs that requested as many pods."""
     return reports.config_comparison(telemetry(spark, root))
 
 
 def scaling_formulas(spark: SparkSession, root: str) -> DataFrame:
+    """Capacity ratios of runs with an injection rate of 99% or more."""
     return reports.scaling_formulas(telemetry(spark, root))
 
 
 def gold_experiment_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """Peaks, duration and event count per experiment and scenario."""
     return reports.gold_experiment_summaries(telemetry(spark, root))
 
 
 def gold_phase_timings(spark: SparkSession, root: str) -> DataFrame:
+    """Every completed phase of all experiments."""
     return reports.gold_phase_timings(telemetry(spark, root))
 
 
@@ -126,116 +137,144 @@ def dedup_signals(spark: SparkSession, root: str, output: str | None = None) ->
 
 
 def metric_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Samples, NaN samples and min, max and mean value per experiment, metric and minute."""
     return analytics.metric_rollup(telemetry(spark, root))
 
 
 def experiment_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Every experiment's bottleneck evidence and top-ranked cause."""
     return analytics.experiment_scorecard(telemetry(spark, root))
 
 
 def daily_signal_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per UTC day and signal kind with weekday and first and last event time."""
     return analytics.daily_signal_counts(telemetry(spark, root))
 
 
 def metric_name_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted metric names per experiment and the expected gateway metrics it lacks."""
     return analytics.metric_name_sets(telemetry(spark, root))
 
 
 def scenario_config_struct(spark: SparkSession, root: str) -> DataFrame:
+    """Run scenario names parsed into a configuration struct and map, with run counts."""
     return analytics.scenario_config_struct(telemetry(spark, root))
 
 
 def pseudonymize_pods(spark: SparkSession, root: str) -> DataFrame:
+    """SHA-256, MD5 and base64 forms of every pod name, with row counts."""
     return analytics.pseudonymize_pods(telemetry(spark, root))
 
 
 def pod_workload_names(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, pods and longest name per namespace and workload (pod name without generated suffixes)."""
     return analytics.pod_workload_names(telemetry(spark, root))
 
 
 def log_error_signatures(spark: SparkSession, root: str) -> DataFrame:
+    """Log messages grouped by signature (digits masked, white space collapsed) and level."""
     return analytics.log_error_signatures(telemetry(spark, root))
 
 
 def duration_log_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Gateway requests per power-of-ten band of their duration."""
     return analytics.duration_log_histogram(telemetry(spark, root))
 
 
 def report_event_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows for each event type the reports name, zero for absent ones."""
     return analytics.report_event_type_counts(spark, telemetry(spark, root))
 
 
 def promote_raw_fields(spark: SparkSession, root: str) -> DataFrame:
+    """trace_id and attempt promoted from the JSON text in raw."""
     return analytics.promote_raw_fields(telemetry(spark, root))
 
 
 def experiments_above_average_kills(spark: SparkSession, root: str) -> DataFrame:
+    """Experiments with more subprocess kills than the mean over experiments with any."""
     return analytics.experiments_above_average_kills(telemetry(spark, root))
 
 
 def minute_grid_gaps(spark: SparkSession, root: str, experiment: str = reports.DEFAULT_EXPERIMENT) -> DataFrame:
+    """Every minute of one experiment's active span with its metric sample count."""
     return analytics.minute_grid_gaps(telemetry(spark, root), experiment)
 
 
 def cpu_threshold_grid(spark: SparkSession, root: str) -> DataFrame:
+    """CPU samples above each of a fixed list of thresholds, per experiment."""
     return analytics.cpu_threshold_grid(telemetry(spark, root))
 
 
 def experiment_footprint(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct pods, nodes, scenarios and clusters per experiment."""
     return analytics.experiment_footprint(telemetry(spark, root))
 
 
 def signal_volume_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts by cluster and signal kind with subtotals and a grand total."""
     return analytics.signal_volume_cube(telemetry(spark, root))
 
 
 def run_duration_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares fit of run duration on requested pods per gateway replica count."""
     return analytics.run_duration_regression(telemetry(spark, root))
 
 
 def approx_gateway_p99(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50 and p99 gateway request time per operation."""
     return analytics.approx_gateway_p99(telemetry(spark, root))
 
 
 def approx_pod_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct pods per experiment."""
     return analytics.approx_pod_cardinality(telemetry(spark, root))
 
 
 def scenario_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Scenarios in order of first appearance and first and last event types, per experiment."""
     return analytics.scenario_sequences(telemetry(spark, root))
 
 
 def experiment_health_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Yes-or-no health flags and an HTTP error-class mask per experiment."""
     return analytics.experiment_health_flags(telemetry(spark, root))
 
 
 def run_speed_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Position of each run's duration among runs of the same requested pod count."""
     return analytics.run_speed_distribution(telemetry(spark, root))
 
 
 def rolling_cpu(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of the last five CPU samples and of the trailing minute, per pod and metric."""
     return analytics.rolling_cpu(telemetry(spark, root))
 
 
 def poll_tick_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Change in running pods and time between successive poll ticks of each scenario."""
     return analytics.poll_tick_deltas(telemetry(spark, root))
 
 
 def last_poll_per_scenario(spark: SparkSession, root: str) -> DataFrame:
+    """The latest poll tick of every experiment and scenario."""
     return analytics.last_poll_per_scenario(telemetry(spark, root))
 
 
 def scenarios_in_both(
     spark: SparkSession, root: str, a: str = reports.DEFAULT_EXPERIMENT, b: str = reports.DEFAULT_EXPERIMENT + " "
 ) -> DataFrame:
+    """Scenarios with a completed burst in both of two experiments."""
     return analytics.scenarios_in_both(telemetry(spark, root), a, b)
 
 
 def new_drop_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Pod-to-pod paths with dropped flows in the second half of the period only."""
     return analytics.new_drop_paths(telemetry(spark, root))
 
 
 def tool_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Daily requests, errors, timeouts, cancellations and rows returned per report tool."""
     return analytics.tool_usage(read_table(spark, root, "query_log"))
 
 
@@ -245,6 +284,7 @@ def experiment_results_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def connectivity_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Outages per experiment from connectivity lost and resumed events."""
     return analytics.connectivity_outages(telemetry(spark, root))
 
 
@@ -349,10 +389,12 @@ def conform_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unrefined_bronze_files(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze NDJSON files without a refined Silver copy in the lake listing."""
     return lifecycle.unrefined_files(read_table(spark, root, "lake_files"))
 
 
 def file_inventory(spark: SparkSession, root: str, now: datetime = lifecycle.DEFAULT_NOW) -> DataFrame:
+    """The lake's files with tier, extension, size, age and compaction eligibility."""
     return lifecycle.inventory(read_table(spark, root, "lake_files"), now)
 
 
@@ -367,6 +409,7 @@ def expire_aged(spark: SparkSession, root: str, now: datetime = lifecycle.DEFAUL
 
 
 def manifest_file_status(spark: SparkSession, root: str) -> DataFrame:
+    """Every dataset manifest entry with existence, non-blank lines and whether it is replaced."""
     return datasets.manifest_status(read_table(spark, root, "dataset_manifest"), read_table(spark, root, "dataset_lines"))
 
 
