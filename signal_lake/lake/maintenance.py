@@ -76,7 +76,12 @@ def compact(spark: SparkSession, lake: LakePaths, now: datetime, age_ms: int = l
     skip = superseded_paths(spark, lake)
     if skip is not None:
         candidates = candidates.join(skip, "file_path", "left_anti")
-    lines = read_bronze_text(spark, lake.root).join(candidates, "file_path", "left_semi")
+    # Only the candidates are read: their names (one row per aged file) come
+    # to the driver once per run, so the rest of Bronze is never scanned.
+    names = [r[0] for r in candidates.collect()]
+    if not names:
+        return spark.createDataFrame([], "source_path string, target_path string, rows long")
+    lines = read_bronze_text(spark, lake.root, files=names)
     good = classify_lines(lines).filter(F.col("_status") == GOOD).select(
         F.regexp_replace("file_path", r"[.]json$", ".parquet").alias("_target"), "line_no", "text"
     )
