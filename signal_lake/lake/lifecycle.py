@@ -93,7 +93,7 @@ def compaction_plan(
     )
 
 
-def row_time_ms(df: DataFrame | None = None) -> Column:
+def row_time_ms() -> Column:
     """A row's time: ``timestamp_ms``, else the ISO ``timestamp`` text, else NULL."""
     return F.coalesce(F.col("timestamp_ms"), iso_instant_ms(F.col("timestamp")))
 
@@ -125,17 +125,19 @@ def bronze_expiry_plan(listing: DataFrame, now: datetime = DEFAULT_NOW, days: in
     ).select("path", "size_bytes", "modified_at")
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
+def list_files(spark: SparkSession, root: str, under: str | None = None) -> DataFrame:
     """The lake's files as ``(path, size_bytes, modified_at)`` relative to ``root``.
 
     Uses the ``binaryFile`` source without selecting ``content``, so only
-    file metadata is read.
+    file metadata is read. ``under`` (a folder relative to ``root``, such as
+    ``bronze``) limits the listing to that folder.
     """
     qualified = _qualified(spark, root)
+    target = f"{root.rstrip('/')}/{under}" if under else root
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(root)
+        .load(target)
         .select("path", "length", "modificationTime")
     )
     rel = F.expr(f"substring(path, {len(qualified) + 2})")

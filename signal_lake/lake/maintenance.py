@@ -63,7 +63,7 @@ def bronze_lines(spark: SparkSession, lake: LakePaths) -> DataFrame:
 
 def compact(spark: SparkSession, lake: LakePaths, now: datetime, age_ms: int = lifecycle.COMPACTION_AGE_MS) -> DataFrame:
     """Compact aged, refined Bronze NDJSON files into Parquet copies beside them; return what was compacted."""
-    listing = lifecycle.list_files(spark, lake.root)
+    listing = lifecycle.list_files(spark, lake.root, under="bronze")
     done = refined_files(spark, lake)
     if done is None:
         return spark.createDataFrame([], "source_path string, target_path string, rows long")
@@ -114,7 +114,7 @@ def expire(
     counts = spark.createDataFrame(counts.collect(), counts.schema)
     cutoff = lifecycle.epoch_ms(now) - days * 86_400_000
     _append(spark.createDataFrame([(cutoff, now)], "cutoff_ms long, applied_at timestamp"), lake.retention)
-    stale = lifecycle.bronze_expiry_plan(lifecycle.list_files(spark, lake.root), now, days)
+    stale = lifecycle.bronze_expiry_plan(lifecycle.list_files(spark, lake.root, under="bronze"), now, days)
     _append(stale.withColumn("expired_at", F.lit(now).cast("timestamp")), lake.expired_bronze)
     retained = read_silver(spark, lake)
     gold.materialize_gold(spark, retained.drop("file_path", "line_no", "batch_id", "event_date"), lake)
