@@ -120,10 +120,12 @@ def asof_join(
         F.struct(*l_cols).alias("_l"),
         F.lit(None).cast(right.select(F.struct(*r_cols).alias("s")).schema["s"].dataType).alias("_r"),
     )
-    # A right row can serve left rows within the tolerance on either side,
-    # so it is copied into every bin that such a left row can fall into.
-    reach_lo = rt - F.lit(tol if direction != "forward" else 0)
-    reach_hi = rt + F.lit(tol if direction != "backward" else 0)
+    # A right row r can serve left rows l with r - tol <= l <= r + tol
+    # (nearest), r <= l <= r + tol (backward: r at or before l) or
+    # r - tol <= l <= r (forward: r at or after l); it is copied into every
+    # bin such a left row can fall into.
+    reach_lo = rt - F.lit(tol if direction != "backward" else 0)
+    reach_hi = rt + F.lit(tol if direction != "forward" else 0)
     r_rows = right.filter(_not_null([*keys, right_time])).select(
         *keys,
         F.explode(

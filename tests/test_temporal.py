@@ -30,6 +30,15 @@ def _frames(spark, left, right):
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
+def test_one_sided_asof_across_a_bin_edge(spark):
+    # A match one step across a bin boundary, in each direction.
+    l_df, r_df = _frames(spark, [("a", -11, 0), ("a", 5, 1)], [("a", -10, 0), ("a", 4, 1)])
+    fwd = sorted(tuple(r) for r in asof_join(l_df, r_df, "lt", "rt", 1, ["k"], "forward", bin_ms=1).collect())
+    assert fwd == [("a", -11, 0, -10, 0)]
+    bwd = sorted(tuple(r) for r in asof_join(l_df, r_df, "lt", "rt", 1, ["k"], "backward", bin_ms=1).collect())
+    assert bwd == [("a", 5, 1, 4, 1)]
+
+
 @SETTINGS
 @given(left=rows, right=rows, before=st.integers(0, 7), after=st.integers(0, 7))
 def test_interval_join_equals_brute_force(spark, left, right, before, after):
