@@ -83,13 +83,14 @@ def with_next_text(df: DataFrame, doc_id: str, text: str, following: str, block:
 
     Ids are cut into ranges, and the first row of each range also goes to the
     range before it, so no task sees more than its own range. Rows with equal
-    ids are ordered by text. The added column ``block`` names the range, and
-    ``follower`` marks the copied rows, which callers drop after use.
+    ids are ordered by text. The added column ``block`` names the range and
+    ``place`` the row's place in it; ``follower`` marks the copied rows, which
+    callers drop after use.
     """
     ids = df.select(F.coalesce(doc_id, F.lit(-(1 << 63))).cast("long").alias("id"))
     ranges = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # One number for each range; the ranges don't grow with the table.
-    firsts = np.array(sorted(r[0] for r in ids.repartitionByRange(ranges, "id").groupBy(F.spark_partition_id()).agg(F.min("id")).collect()), np.int64)
+    firsts = np.array(sorted(r[1] for r in ids.repartitionByRange(ranges, "id").groupBy(F.spark_partition_id()).agg(F.min("id")).collect()), np.int64)
 
     @F.arrow_udf("array<struct<block:int,follower:boolean>>")
     def places(batch: pa.Array) -> pa.Array:
@@ -104,7 +105,7 @@ def with_next_text(df: DataFrame, doc_id: str, text: str, following: str, block:
     placed = df.withColumn("__order", order).withColumn("__place", F.explode(places("__order")))
     placed = placed.withColumns({block: F.col("__place.block"), "follower": F.col("__place.follower")})
     in_order = Window.partitionBy(block).orderBy("follower", "__order", text)
-    return placed.withColumn(following, F.lead(text).over(in_order)).drop("__place")
+    return placed.withColumns({following: F.lead(text).over(in_order), "place": F.row_number().over(in_order)}).drop("__place", "__order")
 
 
 def compare_with_edits(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -120,8 +121,8 @@ def compare_with_edits(df: DataFrame, doc_id: str = "doc_id", text: str = "text"
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), n - half), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
     prints = paired.withColumn("edited", edited).select(
-        "doc_id", "block", "follower", "__order", "text", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        "doc_id", "block", "follower", "place", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint("text").alias("fingerprint"), fingerprint("edited").alias("edited_fingerprint"),
     )
-    in_order = Window.partitionBy("block").orderBy("follower", "__order", "text")
-    return prints.withColumn("next_fingerprint", F.lead("fingerprint").over(in_order)).where(~F.col("follower")).drop("block", "follower", "__order", "text")
+    in_order = Window.partitionBy("block").orderBy("place")
+    return prints.withColumn("next_fingerprint", F.lead("fingerprint").over(in_order)).where(~F.col("follower")).drop("block", "follower", "place")
