@@ -85,8 +85,9 @@ def read_shards(written: DataFrame, shards: int) -> DataFrame:
     in_larger = place < larger * (least + 1)
     shard = F.when(in_larger, F.floor(place / (least + 1))).otherwise(larger + F.floor((place - larger * (least + 1)) / F.greatest(least, F.lit(1))))
     start = shard * least + F.least(shard, larger)
+    # One row for each bucket of BUCKET_BYTES, 3 million for 100 TB, is small enough to broadcast.
     return (
-        written.join(starts, BUCKET)
+        written.join(F.broadcast(starts), BUCKET)
         .withColumn("shard", shard.cast(IntegerType()))
         .withColumn("slot", place - start)
         .drop(BUCKET, PLACE, "bucket_start", "all_rows")
