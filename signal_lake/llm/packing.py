@@ -41,6 +41,10 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.remembered = remembered
         self.words: dict[str, bytes] = {"": b""}
+        suffix = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(1 + max(vocabulary.values()), bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     @staticmethod
     def parts(word: str) -> tuple[str, str]:
@@ -50,11 +54,21 @@ class WordEncoder:
 
     def learn(self, words: set[str]) -> None:
         parts = {w: self.parts(w) for w in words}
-        new = [p for p in set(chain.from_iterable(parts.values())) if p not in self.words]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, "<u4").tobytes()
+        new = {p for p in chain.from_iterable(parts.values()) if p not in self.words}
+        plain = [p for p in new if p.isascii() and p.isalpha()] if self.ends_word.any() else []
+        # Plain words are one piece each, so many are encoded as one text and parted after their last tokens.
+        ids = np.array(self.encode_text(" ".join(plain)), "<u4")
+        packed, start = ids.tobytes(), 0
+        for word, end in zip(plain, (np.flatnonzero(self.ends_word[ids]) + 1).tolist()):
+            self.words[word] = packed[4 * start : 4 * end]
+            start = end
+        for word in new.difference(plain):
+            self.words[word] = np.array(self.encode_text(word), "<u4").tobytes()
         self.words.update((w, self.words[a] + self.words[b]) for w, (a, b) in parts.items())
 
+    def encode_text(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         for block in blocks(texts, 1 << 21):
             split = [t.replace("\n", " ").split(" ") for t in block]
