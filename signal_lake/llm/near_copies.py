@@ -69,7 +69,8 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     ball = table.select(F.col("print").alias("near"), "half", "key", F.explode(flips).alias("flip")).select(
         "near", "half", F.col("key").bitwiseXOR(F.col("flip")).alias("key")
     )
-    matches = table.join(ball, ["half", "key"]).where((F.col("print") < F.col("near")) & (distance(F.col("print"), F.col("near")) <= max_bits))
+    # The planner takes the ball to be as small as the table, and would broadcast it.
+    matches = table.join(ball.hint("merge"), ["half", "key"]).where((F.col("print") < F.col("near")) & (distance(F.col("print"), F.col("near")) <= max_bits))
     return matches.select(F.col("print").alias("low"), F.col("near").alias("high"))
 
 
