@@ -74,8 +74,10 @@ class WordEncoder:
             split = [t.replace("\n", " ").split(" ") for t in block]
             self.learn(set(filterfalse(self.words.__contains__, chain.from_iterable(split))))
             yield from [b"".join(map(self.words.__getitem__, words)) for words in split]
-            if len(self.words) > self.remembered:
-                self.words = {"": b""}
+            if len(self.words) > self.remembered:  # short words come again most often
+                self.words = {w: ids for w, ids in self.words.items() if len(w) <= 7}
+                if len(self.words) > self.remembered // 2:
+                    self.words = {"": b""}
 
 
 @lru_cache(maxsize=2)
