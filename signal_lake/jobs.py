@@ -459,6 +459,8 @@ def sql_table_functions(spark: SparkSession, root: str, experiment: str = report
 
 def report_tool(spark: SparkSession, root: str, tool: str = "bottlenecks", **args) -> DataFrame:
     """Run a named report tool with its arguments (default: bottlenecks of the default experiment)."""
+    if tool == "query":
+        sql_surface.register_tables(spark, telemetry(spark, root), read_table(spark, root, "query_log"))
     return sql_surface.run_tool(spark, telemetry(spark, root), tool, **args)
 
 

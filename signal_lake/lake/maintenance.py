@@ -1,7 +1,7 @@
 """Running compaction and retention on a live lake.
 
 Neither job deletes files. Compaction writes each aged, already refined
-NDJSON file's good lines as ``<name>.parquet`` beside it and records the
+NDJSON file's lines, bad and blank ones too, as ``<name>.parquet`` beside it and records the
 source as superseded once the copy is in place; retention records the
 Silver cutoff and the Bronze files past it. Readers honour these records
 (``bronze_lines`` below and ``read_silver``), and physical removal is left
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from signal_lake.lake import gold, lifecycle
 from signal_lake.lake.layout import LakePaths
-from signal_lake.lake.refine import GOOD, classify_lines, is_bronze_ndjson
+from signal_lake.lake.refine import is_bronze_ndjson
 from signal_lake.lake.silver import read_if_exists, read_silver, refined_files
 from signal_lake.sources.bronze import read_compacted_lines, read_bronze_text
 from signal_lake.sources.files import write_parquet_files
@@ -82,10 +82,10 @@ def compact(spark: SparkSession, lake: LakePaths, now: datetime, age_ms: int = l
     if not names:
         return spark.createDataFrame([], "source_path string, target_path string, rows long")
     lines = read_bronze_text(spark, lake.root, files=names)
-    good = classify_lines(lines).filter(F.col("_status") == GOOD).select(
+    copied = lines.select(
         F.regexp_replace("file_path", r"[.]json$", ".parquet").alias("_target"), "line_no", "text"
     )
-    written = write_parquet_files(good, lake.root, "_target", "line_no").select(
+    written = write_parquet_files(copied, lake.root, "_target", "line_no").select(
         F.regexp_replace("path", r"[.]parquet$", ".json").alias("source_path"),
         F.col("path").alias("target_path"),
         F.col("lines").alias("rows"),

@@ -288,7 +288,9 @@ def promote_raw_fields(df: DataFrame) -> DataFrame:
     Only rows whose ``raw`` is a JSON object with a ``trace_id`` member are
     kept; ``attempt`` is a long when it is a JSON integer, else NULL.
     """
-    v = F.try_parse_json(F.col("raw"))
+    # In brackets, text after the object fails the parse or becomes a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("raw"), F.lit("]")))
+    v = F.when(F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant"))
     trace = F.try_variant_get(v, "$.trace_id", "variant")
     attempt = F.try_variant_get(v, "$.attempt", "variant")
     attempt_kind = F.schema_of_variant(attempt)

@@ -80,7 +80,7 @@ def replay(query_log: DataFrame, events: DataFrame) -> DataFrame:
     glob = global_row_counts(events).select(F.col("tool").alias("_tool2"), F.col("rows").alias("_r2"))
     log = query_log.select("query_id", "tool", "experiment_id", "status", F.col("rows_returned").alias("logged_rows"))
     joined = log.join(
-        per_exp, (F.col("tool") == F.col("_tool1")) & F.col("experiment_id").eqNullSafe(F.col("_exp")), "left"
+        per_exp, (F.col("tool") == F.col("_tool1")) & (F.col("experiment_id") == F.col("_exp")), "left"
     ).join(F.broadcast(glob), F.col("tool") == F.col("_tool2"), "left")
     replayed = F.coalesce(F.col("_r1"), F.when(F.col("tool").isin("configs", "scaling"), F.col("_r2")))
     replayed = F.when(F.col("tool") != "query", F.coalesce(replayed, F.lit(0))).cast("long")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from signal_lake.lake import maintenance
 from signal_lake.lake.layout import LakePaths
 from signal_lake.lake.silver import read_if_exists
+from signal_lake.lake.rebuild import current_lake
 from signal_lake.streaming.refine_stream import start_refine_stream
 
 COMPACTION_EVERY_S = 300
@@ -75,7 +76,7 @@ def run_lake_service(
 
     def on_batch(result: dict) -> None:
         _record(spark, lake, "refine", clock().replace(tzinfo=None), f"batch {result['batch_id']}: {result['good']} rows")
-        run_due_maintenance(spark, lake, clock())
+        run_due_maintenance(spark, current_lake(spark, lake.root), clock())
 
     query = start_refine_stream(spark, lake, available_now=not continuous, interval=interval, on_batch=on_batch)
     if continuous and run_seconds is not None:
@@ -83,6 +84,6 @@ def run_lake_service(
         query.stop()
     else:
         query.awaitTermination()
-    run_due_maintenance(spark, lake, clock())
+    run_due_maintenance(spark, current_lake(spark, lake.root), clock())
     log = read_if_exists(spark, _log_path(lake))
     return log if log is not None else spark.createDataFrame([], LOG_SCHEMA)
