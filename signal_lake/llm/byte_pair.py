@@ -161,7 +161,7 @@ class Vocabulary:
 class TextEncoder:
     """Encodes texts block by block and remembers pieces of text that it has met."""
 
-    def __init__(self, definition: str, remembered: int = 450_000, block_chars: int = 1 << 21):
+    def __init__(self, definition: str, remembered: int = 300_000, block_chars: int = 1 << 21):
         self.vocabulary = Vocabulary(definition)
         self.remembered, self.block_chars = remembered, block_chars
         self.words: dict[str, bytes] = {}
@@ -185,11 +185,14 @@ class TextEncoder:
         cut = [self.cut(t) for t in texts]
         self.learn(set(filterfalse(self.pieces.__contains__, chain.from_iterable(cut))))
         found = [b"".join(map(self.pieces.__getitem__, c)) for c in cut]
-        for known in (self.pieces, self.words):
-            if len(known) > self.remembered:
-                known.clear()
+        if max(len(self.pieces), len(self.words)) > self.remembered:
+            self.forget()
         return found
 
+    def forget(self) -> None:
+        """Give back the memory of all but short pieces and words."""
+        self.pieces, self.words = short_words(self.pieces, self.remembered), short_words(self.words, self.remembered)
+
     def encode(self, texts: list[str | None], special_tokens: bool = True) -> Iterator[bytes]:
         """Packed ids of each text. With special_tokens, their strings in a text become their ids."""
         special = self.vocabulary.special_text if special_tokens else None
@@ -207,6 +210,19 @@ class TextEncoder:
         return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
+def short_words(known: dict[str, bytes], most: int) -> dict[str, bytes]:
+    """The short ones, which come again most often; none if these alone are over half of ``most``."""
+    short = {word: ids for word, ids in known.items() if len(word) <= 7}
+    return short if len(short) <= most // 2 else {}
+
+
+def row_slices(batches: Iterator, rows: int = 1000) -> Iterator:
+    """The same rows in smaller batches, so that few texts are Python objects at once."""
+    for batch in batches:
+        for start in range(0, len(batch) or 1, rows):
+            yield batch.slice(start, rows)
+
+
 def blocks(texts: Iterable[str | None], chars: int) -> Iterator[list[str]]:
     """The texts in order, in lists of about so many characters; a longer text has its own."""
     block, held = [], 0
@@ -240,7 +256,8 @@ def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "t
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = text_encoder(definition)
         for batch in batches:
-            yield pa.array(encoder.encode(batch.to_pylist(), special_tokens), pa.binary())
+            yield pa.concat_arrays([pa.array(encoder.encode(part.to_pylist(), special_tokens), pa.binary()) for part in row_slices([batch])])
+        encoder.forget()
 
     return df.withColumn(ids, packed_ids(F.col(text)))
 
@@ -254,7 +271,7 @@ def decode(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = text_encoder(definition)
         for batch in batches:
-            yield pa.array([encoder.decode(x) for x in batch.to_pylist()], pa.string())
+            yield pa.concat_arrays([pa.array([encoder.decode(x) for x in part.to_pylist()], pa.string()) for part in row_slices([batch])])
 
     return df.withColumn(text, decoded(F.col(ids)))
 

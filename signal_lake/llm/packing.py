@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from signal_lake.llm.byte_pair import blocks, read_definition
+from signal_lake.llm.byte_pair import blocks, read_definition, row_slices, short_words
 from signal_lake.llm.storage import stored
 from signal_lake.llm.workers import send_code
 
@@ -34,7 +34,7 @@ class WordEncoder:
     Only for tokenizers that treat words between spaces independently.
     """
 
-    def __init__(self, definition: str, remembered: int = 600_000):
+    def __init__(self, definition: str, remembered: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
@@ -74,10 +74,8 @@ class WordEncoder:
             split = [t.replace("\n", " ").split(" ") for t in block]
             self.learn(set(filterfalse(self.words.__contains__, chain.from_iterable(split))))
             yield from [b"".join(map(self.words.__getitem__, words)) for words in split]
-            if len(self.words) > self.remembered:  # short words come again most often
-                self.words = {w: ids for w, ids in self.words.items() if len(w) <= 7}
-                if len(self.words) > self.remembered // 2:
-                    self.words = {"": b""}
+            if len(self.words) > self.remembered:
+                self.words = short_words(self.words, self.remembered) | {"": b""}
 
 
 @lru_cache(maxsize=2)
@@ -96,13 +94,14 @@ def encode_stream(df: DataFrame, tokenizer_file: str, text: str, end_token: int)
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, total = word_encoder(definition), TaskContext.get().partitionId(), 0
         end = end_token.to_bytes(4, "little")
-        for batch in batches:
+        for batch in row_slices(batches):
             ids = [x + end for x in encoder.encode(batch[text].to_pylist())]
             ends = total + np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)
             starts = np.concatenate([[total], ends[:-1]]) if len(ids) else ends
             total = int(ends[-1]) if len(ids) else total
             columns = [batch[f.name] for f in others] + [pa.array(ids, pa.binary()), pa.array(np.full(len(ids), part, np.int32)), pa.array(starts)]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        encoder.words = short_words(encoder.words, encoder.remembered) | {"": b""}
 
     return df.mapInArrow(encoded, schema)
 
