@@ -161,7 +161,7 @@ class Vocabulary:
 class TextEncoder:
     """Encodes texts block by block and remembers pieces of text that it has met."""
 
-    def __init__(self, definition: str, remembered: int = 300_000, block_chars: int = 1 << 21):
+    def __init__(self, definition: str, remembered: int = 420_000, block_chars: int = 1 << 21):
         self.vocabulary = Vocabulary(definition)
         self.remembered, self.block_chars = remembered, block_chars
         self.words: dict[str, bytes] = {}
