@@ -116,7 +116,6 @@ def expire(
     _append(spark.createDataFrame([(cutoff, now)], "cutoff_ms long, applied_at timestamp"), lake.retention)
     stale = lifecycle.bronze_expiry_plan(lifecycle.list_files(spark, lake.root, under="bronze"), now, days)
     _append(stale.withColumn("expired_at", F.lit(now).cast("timestamp")), lake.expired_bronze)
-    retained = read_silver(spark, lake)
-    gold.materialize_gold(spark, retained.drop("file_path", "line_no", "batch_id", "event_date"), lake)
-    gold.rebuild_partials(spark, retained, lake)
+    gold.restart_partials(spark, lake)
+    gold.refresh(spark, lake)
     return counts

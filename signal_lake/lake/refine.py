@@ -35,7 +35,9 @@ GOOD = "good"
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 QUOTED_INTEGER = r"^-?[0-9]+$"
 QUOTED_NUMBER = r"^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][-+]?[0-9]+)?$"
-LONG_RANGE = 9.2e18
+WHOLE_DECIMAL = r"^-?[0-9]+([.]0*)?$"
+# The first double past the range of a long.
+LONG_END = "9.223372036854775808E18D"
 
 
 def path_signal_type(path: Column) -> Column:
@@ -74,33 +76,6 @@ def json_kind(member: Column) -> Column:
     return F.schema_of_variant(member)
 
 
-def typed_member(member: Column, kind: str, t: Column | None = None) -> Column:
-    """Apply the type rule of a canonical column of type ``kind`` to one JSON member.
-
-    ``t`` is the member's variant type name when already computed.
-    """
-    t = json_kind(member) if t is None else t
-    as_text = F.try_variant_get(member, "$", "string")
-    is_number = t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-    if kind == "string":
-        return F.when(t == "STRING", as_text)
-    if kind == "boolean":
-        return F.when(t == "BOOLEAN", F.try_variant_get(member, "$", "boolean"))
-    if kind == "double":
-        return F.when(is_number, F.try_variant_get(member, "$", "double")).when(
-            (t == "STRING") & as_text.rlike(QUOTED_NUMBER), as_text.try_cast("double")
-        )
-    if kind == "long":
-        as_double = F.try_variant_get(member, "$", "double")
-        whole = (as_double == F.floor(as_double)) & (F.abs(as_double) < LONG_RANGE)
-        return (
-            F.when(t.isin(*INTEGER_TYPES), F.try_variant_get(member, "$", "bigint"))
-            .when(is_number & whole, F.try_variant_get(member, "$", "bigint"))
-            .when((t == "STRING") & as_text.rlike(QUOTED_INTEGER), as_text.try_cast("long"))
-        )
-    raise ValueError(f"unknown column type {kind!r}")
-
-
 def unknown_members_json(members: Column) -> Column:
     """Members outside the canonical schema as compact JSON text; NULL when there are none."""
     canonical = F.array(*[F.lit(c) for c in COLUMN_NAMES])
@@ -127,7 +102,8 @@ def _rule_sql(i: int, kind: str) -> str:
     if kind == "long":
         return (
             f"CASE WHEN {t} IN ({ints}) THEN try_variant_get({m}, '$', 'bigint') "
-            f"WHEN {number} AND {dbl} = floor({dbl}) AND abs({dbl}) < {LONG_RANGE} THEN try_variant_get({m}, '$', 'bigint') "
+            f"WHEN startswith({t}, 'DECIMAL') AND {text} RLIKE '{WHOLE_DECIMAL}' THEN try_variant_get({m}, '$', 'bigint') "
+            f"WHEN {number} AND {dbl} = floor({dbl}) AND {dbl} < {LONG_END} THEN try_variant_get({m}, '$', 'bigint') "
             f"WHEN {t} = 'STRING' AND {text} RLIKE '{QUOTED_INTEGER}' THEN try_cast({text} AS BIGINT) END"
         )
     raise ValueError(f"unknown column type {kind!r}")

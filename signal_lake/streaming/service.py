@@ -2,15 +2,18 @@
 
 Refinement and Gold refresh are one checkpointed streaming query
 (``refine_stream``). Compaction (every five minutes) and retention (daily)
-run from the same micro-batch hook when they are due, so there is no timer
-thread; their last run times are kept in the lake, so a restarted service
+run when they are due, after a micro-batch or while no files arrive, but never
+during one; their last run times are kept in the lake, so a restarted service
 resumes the schedule where it stopped, and the stream's checkpoint resumes
 refinement without duplicates.
 """
 
 from __future__ import annotations
 
+import math
+import time
 from datetime import datetime, timezone
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,12 +66,14 @@ def run_lake_service(
     interval: str = "30 seconds",
     now: datetime | None = None,
     run_seconds: float | None = None,
+    check_seconds: float = 30,
 ) -> DataFrame:
     """Run the lake: catch up (or keep running), with Gold refresh and due maintenance; return the service log.
 
     With ``continuous=False`` the service promotes everything present and
-    returns (a resume after a stop). ``now`` fixes the clock for the
-    maintenance schedule, as in tests; by default it is the wall clock.
+    returns (a resume after a stop). Every ``check_seconds`` it looks whether
+    maintenance is due. ``now`` fixes the clock for the maintenance schedule,
+    as in tests; by default it is the wall clock.
     """
 
     def clock() -> datetime:
@@ -78,12 +83,15 @@ def run_lake_service(
         _record(spark, lake, "refine", clock().replace(tzinfo=None), f"batch {result['batch_id']}: {result['good']} rows")
         run_due_maintenance(spark, current_lake(spark, lake.root), clock())
 
-    query = start_refine_stream(spark, lake, available_now=not continuous, interval=interval, on_batch=on_batch)
-    if continuous and run_seconds is not None:
-        query.awaitTermination(run_seconds)
-        query.stop()
-    else:
-        query.awaitTermination()
+    turn = Lock()
+    ends = time.monotonic() + run_seconds if continuous and run_seconds is not None else math.inf
+    query = start_refine_stream(spark, lake, available_now=not continuous, interval=interval, on_batch=on_batch, turn=turn)
+    while not query.awaitTermination(max(0.01, min(check_seconds, ends - time.monotonic()))):
+        if time.monotonic() >= ends:
+            query.stop()
+            break
+        with turn:
+            run_due_maintenance(spark, current_lake(spark, lake.root), clock())
     run_due_maintenance(spark, current_lake(spark, lake.root), clock())
     log = read_if_exists(spark, _log_path(lake))
     return log if log is not None else spark.createDataFrame([], LOG_SCHEMA)

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from signal_lake import jobs
 from signal_lake.lake.layout import LakePaths
+from signal_lake.lake.refine import refine_lines
 from signal_lake.lake.silver import read_silver, refine_batch
 from signal_lake.schema import CANONICAL_COLUMNS
 
@@ -49,7 +50,7 @@ def typed(value, kind):
     if isinstance(value, int):
         return value if -(2**63) <= value < 2**63 else None
     if isinstance(value, float):
-        return int(value) if value.is_integer() and abs(value) < 9.2e18 else None
+        return int(value) if value.is_integer() and -(2**63) <= value < 2**63 else None
     if isinstance(value, str) and QUOTED_INT.match(value):
         v = int(value)
         return v if -(2**63) <= v < 2**63 else None
@@ -140,3 +141,15 @@ def test_refine_job_returns_silver_columns(spark, sf_small):
     df = jobs.refine_batch(spark, sf_small)
     assert df.columns == jobs.SILVER_RESULT_COLUMNS
     assert df.count() > 0
+
+
+def test_whole_numbers_up_to_the_ends_of_a_long(spark):
+    # Made-up lines for the test: numbers with a fraction part or an exponent, and the value each must give.
+    cases = {
+        "9223372036854775807.0": 2**63 - 1, "-9223372036854775808.0": -(2**63), "9223372036854775808.0": None,
+        "9210000000000000001.00": 9210000000000000001, "9.223372036854775808e18": None, "1e3": 1000, "1.5": None, "1e19": None, "-1e19": None,
+    }
+    rows = [("bronze/s/x.json", i, '{"timestamp_ms": %s}' % number) for i, number in enumerate(cases)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, text string")
+    found = {r["line_no"]: r["timestamp_ms"] for r in refine_lines(lines).select("line_no", "timestamp_ms").collect()}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())
