@@ -14,6 +14,7 @@ import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, filterfalse
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,11 @@ from signal_lake.llm.storage import stored
 from signal_lake.llm.workers import send_code
 
 
+def only_letters(word: str) -> bool:
+    """Whether the word is letters alone and stays so in lower case and in composed form."""
+    return word.isalpha() and (word.isascii() or word.lower().isalpha() and is_normalized("NFC", word))
+
+
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that drops white space, remembering words.
 
@@ -48,18 +54,23 @@ class WordEncoder:
 
     @staticmethod
     def parts(word: str) -> tuple[str, str]:
-        """A plain word in lower case and the punctuation after it; any other word as it is."""
+        """A word of letters and the punctuation after it; any other word as it is."""
         core = word.rstrip(string.punctuation)
-        return (core.lower(), word[len(core) :]) if core.isascii() and core.isalpha() else (word, "")
+        if not only_letters(core):
+            return word, ""
+        return core.lower() if core.isascii() else core, word[len(core) :]
 
     def learn(self, words: set[str]) -> None:
         parts = {w: self.parts(w) for w in words}
         new = {p for p in chain.from_iterable(parts.values()) if p not in self.words}
-        plain = [p for p in new if p.isascii() and p.isalpha()] if self.ends_word.any() else []
-        # Plain words are one piece each, so many are encoded as one text and parted after their last tokens.
+        plain = list(filter(only_letters, new)) if self.ends_word.any() else []
+        # Words of letters are one piece each, so many are encoded as one text and parted after their last tokens.
         ids = np.array(self.encode_text(" ".join(plain)), "<u4")
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+        if len(ends) != len(plain):  # the tokenizer takes a letter for something else
+            plain = ends = []
         packed, start = ids.tobytes(), 0
-        for word, end in zip(plain, (np.flatnonzero(self.ends_word[ids]) + 1).tolist()):
+        for word, end in zip(plain, ends):
             self.words[word] = packed[4 * start : 4 * end]
             start = end
         for word in new.difference(plain):
