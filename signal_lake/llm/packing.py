@@ -54,16 +54,16 @@ class WordEncoder:
 
     @staticmethod
     def parts(word: str) -> tuple[str, str]:
-        """A word of letters and the punctuation after it; any other word as it is."""
+        """A word of letters and the punctuation after it; any other word is all in the second part."""
         core = word.rstrip(string.punctuation)
-        if not only_letters(core):
-            return word, ""
-        return core.lower() if core.isascii() else core, word[len(core) :]
+        if core.isascii() and core.isalpha():
+            return core.lower(), word[len(core) :]
+        return (core, word[len(core) :]) if only_letters(core) else ("", word)
 
     def learn(self, words: set[str]) -> None:
         parts = {w: self.parts(w) for w in words}
-        new = {p for p in chain.from_iterable(parts.values()) if p not in self.words}
-        plain = list(filter(only_letters, new)) if self.ends_word.any() else []
+        letters, others = (set(p).difference(self.words) for p in zip(*parts.values())) if parts else (set(), set())
+        plain = list(letters) if self.ends_word.any() else []
         # Words of letters are one piece each, so many are encoded as one text and parted after their last tokens.
         ids = np.array(self.encode_text(" ".join(plain)), "<u4")
         ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
@@ -73,7 +73,7 @@ class WordEncoder:
         for word, end in zip(plain, ends):
             self.words[word] = packed[4 * start : 4 * end]
             start = end
-        for word in new.difference(plain):
+        for word in others if plain else others | letters:
             self.words[word] = np.array(self.encode_text(word), "<u4").tobytes()
         self.words.update((w, self.words[a] + self.words[b]) for w, (a, b) in parts.items())
 
