@@ -276,6 +276,32 @@ def decode(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str
     return df.withColumn(text, decoded(F.col(ids)))
 
 
+def round_trip(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids", decoded: str = "decoded", special_tokens: bool = True) -> DataFrame:
+    """Add the packed ids of the whole text, as ``encode`` does, and the text that these ids decode to.
+
+    Both come from one pass, so a task needs one Python worker and one
+    vocabulary. A null or empty text has no ids and an empty decoded text.
+    """
+    send_code(df)
+    definition = read_definition(tokenizer_file)
+
+    @F.arrow_udf("struct<ids:binary,decoded:string>")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = text_encoder(definition)
+
+        def converted(part: pa.Array) -> pa.Array:
+            packed = list(encoder.encode(part.to_pylist(), special_tokens))
+            back = pa.array(map(encoder.decode, packed), pa.string())
+            return pa.StructArray.from_arrays([pa.array(packed, pa.binary()), back], ["ids", "decoded"])
+
+        for batch in batches:
+            yield pa.concat_arrays([converted(part) for part in row_slices([batch])])
+        encoder.forget()
+
+    converted = df.withColumn("__both", both_ways(F.col(text)))
+    return converted.withColumns({ids: F.col("__both.ids"), decoded: F.col("__both.decoded")}).drop("__both")
+
+
 def read_definition(tokenizer_file: str) -> str:
     """The tokenizer file's text, read once by the driver; it travels to the workers with the function."""
     with open(tokenizer_file, encoding="utf-8") as f:

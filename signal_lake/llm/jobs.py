@@ -33,9 +33,7 @@ def digest(text: str | F.Column) -> F.Column:
 
 def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
     """Byte-pair ids of every text and the text that they decode to."""
-    file = tokenizer_file("byte_bpe_50k.json")
-    encoded = byte_pair.encode(documents(spark, root).select("doc_id", "text"), file).drop("text")
-    decoded = byte_pair.decode(encoded, file)
+    decoded = byte_pair.round_trip(documents(spark, root).select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json"))
     return decoded.select(
         "doc_id", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"), digest("token_ids").alias("ids_sha256"), digest("decoded").alias("decoded_sha256")
     )

@@ -28,6 +28,15 @@ def test_encoding_equals_the_library_and_decodes_back(spark):
         assert found[doc_id].decoded == (text or "")
 
 
+def test_round_trip_in_one_pass_equals_both_steps(spark):
+    df = table(spark, made_up(200)).withColumn("ids", F.lit("clash"))
+    both = byte_pair.round_trip(df, BYTES)
+    steps = byte_pair.decode(byte_pair.encode(df, BYTES), BYTES)
+    assert both.columns == steps.columns
+    assert both.exceptAll(steps).count() == steps.exceptAll(both).count() == 0
+    assert byte_pair.round_trip(table(spark, []), BYTES).count() == 0
+
+
 def test_special_tokens_can_be_plain_text(spark):
     encoder = byte_pair.text_encoder(byte_pair.read_definition(BYTES))
     library = Tokenizer.from_file(BYTES)
