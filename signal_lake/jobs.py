@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signal_lake.lake import datasets, gold, lifecycle, rebuild, refine, silver
+from signal_lake.lake import datasets, gold, lifecycle, maintenance, rebuild, refine, silver
 from signal_lake.sources import external
 from signal_lake.lake.layout import LakePaths
 
@@ -88,14 +88,18 @@ def scaling_formulas(spark: SparkSession, root: str) -> DataFrame:
     return reports.scaling_formulas(telemetry(spark, root))
 
 
-def gold_experiment_summaries(spark: SparkSession, root: str) -> DataFrame:
-    """Peaks, duration and event count per experiment and scenario."""
-    return reports.gold_experiment_summaries(telemetry(spark, root))
+def gold_experiment_summaries(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Peaks, duration and event count per experiment and scenario, published as a Gold table."""
+    lake = LakePaths(lake_root or scratch_path(spark, "lake"))
+    gold.publish(spark, reports.gold_experiment_summaries(telemetry(spark, root)), lake, "experiment_summaries")
+    return gold.read_gold(spark, lake, "experiment_summaries")
 
 
-def gold_phase_timings(spark: SparkSession, root: str) -> DataFrame:
-    """Every completed phase of all experiments."""
-    return reports.gold_phase_timings(telemetry(spark, root))
+def gold_phase_timings(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Every completed phase of all experiments, published as a Gold table and read in experiment, scenario and time order."""
+    lake = LakePaths(lake_root or scratch_path(spark, "lake"))
+    gold.publish(spark, reports.gold_phase_timings(telemetry(spark, root)), lake, "phase_timings")
+    return gold.read_gold(spark, lake, "phase_timings").orderBy(*[F.col(c).asc_nulls_last() for c in ("experiment_id", "scenario", "timestamp")])
 
 
 # --- latency ----------------------------------------------------------------------
@@ -288,11 +292,17 @@ def connectivity_outages(spark: SparkSession, root: str) -> DataFrame:
     return analytics.connectivity_outages(telemetry(spark, root))
 
 
-def signal_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Register one ``events_<kind>`` view per signal kind and return each view's row count."""
+def signal_tables(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Store telemetry by signal kind, register a view ``events_<kind>`` for each and return each view's row count.
+
+    A view reads only its own kind's folder.
+    """
+    path = output or scratch_path(spark, "signals")
     df = telemetry(spark, root)
-    register_signal_views(df)
-    return analytics.signal_kind_counts(df)
+    external.export_partitioned(df, path, ["signal_type"])
+    by_kind = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    register_signal_views(by_kind)
+    return analytics.signal_kind_counts(by_kind)
 
 
 # --- time correlation ---------------------------------------------------------------
@@ -346,15 +356,11 @@ def rebuild_silver(spark: SparkSession, root: str, lake_root: str | None = None)
     return silver.read_silver(spark, fresh).select(*SILVER_RESULT_COLUMNS)
 
 
-def stream_catchup(spark: SparkSession, root: str) -> DataFrame:
-    """Silver rows of the Bronze files that the lake listing shows without a refined copy."""
-    listing = read_table(spark, root, "lake_files")
-    refined_keys = listing.select(lifecycle.refined_copy_key(F.col("path")).alias("_x")).filter(
-        F.col("path").startswith("silver/")
-    )
-    lines = read_table(spark, root, "bronze_lines").withColumn("_x", lifecycle.refined_copy_key(F.col("file_path")))
-    missed = lines.join(refined_keys, "_x", "left_anti").drop("_x")
-    return refine.refine_lines(missed).select(*SILVER_RESULT_COLUMNS)
+def stream_catchup(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Refine only the Bronze files that the lake listing shows without a refined copy, and return their Silver rows."""
+    lake = LakePaths(lake_root or scratch_path(spark, "lake"))
+    silver.catch_up_batch(spark, read_table(spark, root, "bronze_lines"), read_table(spark, root, "lake_files"), lake)
+    return silver.read_silver(spark, lake).select(*SILVER_RESULT_COLUMNS)
 
 
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
@@ -363,10 +369,11 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     return refine.quarantined_lines(refine.classify_lines(lines))
 
 
-def stream_ingest_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per Bronze file: lines that became Silver rows, bad lines and blank lines."""
-    lines = read_table(spark, root, "bronze_lines").filter(refine.is_bronze_ndjson(F.col("file_path")))
-    return refine.ingest_stats(refine.classify_lines(lines))
+def stream_ingest_stats(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Refine every landed Bronze line and return the audit: per file, lines that became Silver rows, bad and blank lines."""
+    lake = LakePaths(lake_root or scratch_path(spark, "lake"))
+    silver.refine_batch(spark, read_table(spark, root, "bronze_lines"), lake)
+    return silver.read_audit(spark, lake).drop("run_at", "batch_id")
 
 
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
@@ -398,9 +405,17 @@ def file_inventory(spark: SparkSession, root: str, now: datetime = lifecycle.DEF
     return lifecycle.inventory(read_table(spark, root, "lake_files"), now)
 
 
-def compact_aged(spark: SparkSession, root: str, now: datetime = lifecycle.DEFAULT_NOW) -> DataFrame:
-    """The compaction plan for the listed lake: aged, refined Bronze files with their good-line counts."""
-    return lifecycle.compaction_plan(read_table(spark, root, "lake_files"), read_table(spark, root, "bronze_lines"), now)
+def compact_aged(spark: SparkSession, root: str, now: datetime = lifecycle.DEFAULT_NOW, lake_root: str | None = None) -> DataFrame:
+    """Copy the listed lake's aged, refined Bronze files to Parquet and return them with their good-line counts.
+
+    All lines are copied, and each source is recorded as superseded once its copy is in place.
+    """
+    lake = LakePaths(lake_root or scratch_path(spark, "lake"))
+    lines = read_table(spark, root, "bronze_lines")
+    plan = lifecycle.compaction_plan(read_table(spark, root, "lake_files"), lines, now)
+    aged = lines.join(plan.select(F.col("source_path").alias("file_path")), "file_path", "left_semi")
+    maintenance.copy_lines(spark, lake, aged, now)
+    return plan
 
 
 def expire_aged(spark: SparkSession, root: str, now: datetime = lifecycle.DEFAULT_NOW) -> DataFrame:

@@ -61,6 +61,23 @@ def bronze_lines(spark: SparkSession, lake: LakePaths) -> DataFrame:
     return text.unionByName(compacted)
 
 
+def copy_lines(spark: SparkSession, lake: LakePaths, lines: DataFrame, now: datetime) -> DataFrame:
+    """Write every file of ``lines`` as Parquet beside its source, then record the sources as superseded.
+
+    Returns (source_path, target_path, rows), where rows counts all lines.
+    """
+    copied = lines.select(F.regexp_replace("file_path", r"[.]json$", ".parquet").alias("_target"), "line_no", "text")
+    written = write_parquet_files(copied, lake.root, "_target", "line_no").select(
+        F.regexp_replace("path", r"[.]parquet$", ".json").alias("source_path"),
+        F.col("path").alias("target_path"),
+        F.col("lines").alias("rows"),
+    )
+    # Writing the tombstones runs the copy job; tasks publish each copy before their rows are recorded.
+    run_id = f"compaction-{lifecycle.epoch_ms(now)}-{uuid.uuid4().hex[:8]}"
+    _append(written.withColumn("compacted_at", F.lit(now).cast("timestamp")).withColumn("run_id", F.lit(run_id)), lake.compacted)
+    return spark.read.parquet(lake.compacted).filter(F.col("run_id") == run_id).select("source_path", "target_path", "rows")
+
+
 def compact(spark: SparkSession, lake: LakePaths, now: datetime, age_ms: int = lifecycle.COMPACTION_AGE_MS) -> DataFrame:
     """Compact aged, refined Bronze NDJSON files into Parquet copies beside them; return what was compacted."""
     listing = lifecycle.list_files(spark, lake.root, under="bronze")
@@ -81,20 +98,7 @@ def compact(spark: SparkSession, lake: LakePaths, now: datetime, age_ms: int = l
     names = [r[0] for r in candidates.collect()]
     if not names:
         return spark.createDataFrame([], "source_path string, target_path string, rows long")
-    lines = read_bronze_text(spark, lake.root, files=names)
-    copied = lines.select(
-        F.regexp_replace("file_path", r"[.]json$", ".parquet").alias("_target"), "line_no", "text"
-    )
-    written = write_parquet_files(copied, lake.root, "_target", "line_no").select(
-        F.regexp_replace("path", r"[.]parquet$", ".json").alias("source_path"),
-        F.col("path").alias("target_path"),
-        F.col("lines").alias("rows"),
-    )
-    # Writing the tombstones runs the copy job; tasks publish each copy before their rows are recorded.
-    run_id = f"compaction-{lifecycle.epoch_ms(now)}-{uuid.uuid4().hex[:8]}"
-    _append(written.withColumn("compacted_at", F.lit(now).cast("timestamp")).withColumn("run_id", F.lit(run_id)),
-            lake.compacted)
-    return spark.read.parquet(lake.compacted).filter(F.col("run_id") == run_id).select("source_path", "target_path", "rows")
+    return copy_lines(spark, lake, read_bronze_text(spark, lake.root, files=names), now)
 
 
 def expire(
