@@ -61,14 +61,14 @@ def iban(value: str) -> bool:
 
 
 def account_after(text: str, end: int) -> tuple[int, int] | None:
-    """The account number that follows a cue word: an IBAN, or 6 to 17 digits in one run."""
+    """The account number that follows a cue word: an IBAN, or as many whole groups of digits as have 6 to 17 digits."""
     if not (m := AFTER_CUE.match(text, end)):
         return None
     start, words = m.start(1), m[1].upper()
     for stop in [i for i in range(len(words), 14, -1) if i == len(words) or words[i] in " -"]:
         if iban(re.sub("[ -]", "", words[:stop])):
             return start, start + stop
-    number = re.match(r"[0-9](?:[ -]?[0-9]){5,16}(?![ -]?[0-9A-Z])", words)
+    number = re.match(r"[0-9](?:[ -]?[0-9]){5,16}(?![0-9A-Z])", words)
     return (start, start + number.end()) if number else None
 
 

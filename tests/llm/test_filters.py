@@ -44,6 +44,17 @@ def test_accounts_links_and_masks():
     assert personal_data.mask_text("nothing here") == "nothing here"
 
 
+def test_account_numbers_within_a_sentence():
+    # The account numbers are made up for the test.
+    accounts = lambda text: [text[s:e] for k, s, e in personal_data.find_spans(text) if k == "account"]
+    assert accounts("account 12345678 is overdue") == ["12345678"]
+    assert accounts("Konto 1234 5678 90 - bitte zahlen") == ["1234 5678 90"]
+    assert accounts("acct: 12345678-and more") == ["12345678"]
+    assert accounts("account 12345678 3rd reminder") == ["12345678"]
+    assert accounts("account 12345678abc is a name") == accounts("account 12345 is short") == []
+    assert personal_data.mask_text("account 12345678 is overdue") == "account <ACCOUNT> is overdue"
+
+
 def test_secrets_equal_plain_search(spark):
     patterns = {
         "assign": (r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 8),
