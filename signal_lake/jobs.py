@@ -481,7 +481,7 @@ def report_tool(spark: SparkSession, root: str, tool: str = "bottlenecks", **arg
 
 def replay_query_log(spark: SparkSession, root: str) -> DataFrame:
     """Every logged request with its logged and its replayed row count."""
-    return replay.replay(read_table(spark, root, "query_log"), telemetry(spark, root))
+    return replay.replay(read_table(spark, root, "query_log"), read_table(spark, root, "compare_requests"), telemetry(spark, root))
 
 
 HOT_GATEWAY_POD = "token-gateway-7f9c5d8b44-hx2lq"

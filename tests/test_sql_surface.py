@@ -5,6 +5,7 @@ from pyspark.errors import AnalysisException, ParseException
 
 from signal_lake import jobs
 from signal_lake.plans import replay, reports, sql_surface
+from signal_lake.schema import conform
 from signal_lake.sources.tables import read_signals
 from tests.oracle import spark_rows
 
@@ -71,6 +72,17 @@ def test_replay_counts_equal_report_runs(spark, events):
     assert glob["scaling"] == reports.scaling_formulas(events).count()
 
 
+def test_replayed_comparisons_take_both_experiments(spark):
+    bursts = {"a": ["s", "s", "t", None], "b": ["s", "s", "s", "u", None], "c": []}
+    events = conform(spark.createDataFrame([(e, s, reports.BURST_COMPLETE) for e, names in bursts.items() for s in names], "experiment_id string, scenario string, event_type string"))
+    asked = [("a", "b"), ("b", "a"), ("a", "a"), ("a", "c"), ("c", "b"), ("c", "c"), (None, "b"), ("a", None), ("a", "b")]
+    log = spark.createDataFrame([(i, "compare", a, "ok", 8) for i, (a, _) in enumerate(asked)], "query_id long, tool string, experiment_id string, status string, rows_returned long")
+    second = spark.createDataFrame([(i, b) for i, (_, b) in enumerate(asked) if b], "query_id long, experiment_b string")
+    found = {r.query_id: r.replayed_rows for r in replay.replay(log, second, events).collect()}
+    assert found == {i: reports.experiment_diff(events, a or "none", b or "none").count() for i, (a, b) in enumerate(asked)}
+    assert found[0] == 2 * 3 + 2 + 2
+
+
 def test_report_tool_dispatch(spark, events):
     assert sql_surface.run_tool(spark, events, "phases", experiment="soak-gw-baseline").columns == [
         "scenario", "event_type", "duration_ms"]
