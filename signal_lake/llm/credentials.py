@@ -4,13 +4,14 @@ Three known forms are always reported: a value assigned to a name such as
 "password", an access key id, and a long run of hex digits. Beyond these, each
 long string near a sensitive word is a candidate. Its novelty is the number of
 bytes it adds when its surroundings are compressed with it rather than without
-it, by a zstandard compressor primed with a dictionary of common identifiers.
-Names, paths and placeholders compress away; random keys don't, and are
-reported as ``novel``.
+it, by a zstandard compressor whose dictionary and letter frequencies come from
+common identifiers and words. Names, paths and placeholders compress well; random
+keys don't, and are reported as ``novel``.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from bisect import bisect_left
 from functools import lru_cache
@@ -22,6 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signal_lake.llm.vocabulary import WORDS
 from signal_lake.llm.workers import send_code
 
 KINDS = ("assign", "access", "hex", "novel")
@@ -57,26 +59,38 @@ def sensitive_words() -> ahocorasick.Automaton:
     return found
 
 
+def made_of(words: list[str], rng: random.Random) -> str:
+    """A name, path, phrase or constant of several words, at times with a number and a time."""
+    chosen = rng.choices(words, k=rng.randrange(4, 14))
+    kind = rng.randrange(8)
+    text = " _-/."[kind].join(chosen) if kind < 5 else "".join(w.capitalize() for w in chosen) if kind < 7 else "_".join(chosen).upper()
+    return text if rng.random() < 0.7 else f"{text} {rng.randrange(10000)} 20{rng.randrange(10, 40)}-{rng.randrange(1, 13):02}-{rng.randrange(1, 29):02}T{rng.randrange(24):02}:00:00.000"
+
+
 @lru_cache(maxsize=4)
-def compressor(dictionary: str) -> zstandard.ZstdCompressor:
-    primer = zstandard.ZstdCompressionDict(dictionary.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=3, dict_data=primer, write_content_size=False)
+def compressor(dictionary: str) -> tuple[zstandard.ZstdCompressor, bytes]:
+    """A compressor trained on names made of common words and the dictionary's, and a lead for what it compresses.
+
+    The lead stands in the dictionary. It keeps short inputs compressible as a
+    whole, since those that aren't would be stored as they are, names included.
+    """
+    rng, words = random.Random(2), WORDS + dictionary.split()
+    samples = [made_of(words, rng).encode() for _ in range(4000)] + [x.encode() for x in dictionary.splitlines() if len(x) >= 8] * 40
+    trained = zstandard.train_dictionary(40_000, samples, k=64, d=6, level=3).as_bytes()
+    primer = zstandard.ZstdCompressionDict(trained)
+    primer.precompute_compress(level=3)
+    return zstandard.ZstdCompressor(level=3, dict_data=primer, write_content_size=False), trained[-400:]
 
 
 def novelty(text: str, start: int, end: int, dictionary: str = IDENTIFIERS, around: int = 200) -> float:
     """Compressed bytes that the string adds to its surroundings, for each of its own bytes."""
     before, value, after = text[max(0, start - around) : start], text[start:end], text[end : end + around]
-    size = lambda x: len(compressor(dictionary).compress(x.encode()))
+    primed, lead = compressor(dictionary)
+    size = lambda x: len(primed.compress(lead + x.encode()))
     return max(0, size(before + after + value) - size(before + after)) / len(value.encode())
 
 
-def looks_coded(value: str) -> bool:
-    """Digits among letters, as keys have and words don't."""
-    digits = sum(map(str.isdigit, value))
-    return digits >= 3 and sum(map(str.isalpha, value)) >= 3
-
-
-def find_spans(text: str, dictionary: str = IDENTIFIERS, least_novelty: float = 0.75, reach: int = 80) -> list[tuple[str, int, int, float]]:
+def find_spans(text: str, dictionary: str = IDENTIFIERS, least_novelty: float = 0.78, reach: int = 80) -> list[tuple[str, int, int, float]]:
     """All spans as (kind, start, end, novelty), by start and kind; offsets count code points."""
     words = [(last, word) for last, word in sensitive_words().iter(text.lower())]
     known = [("hex", m.start(), m.end(), m.start()) for m in HEX.finditer(text)]
@@ -94,7 +108,7 @@ def find_spans(text: str, dictionary: str = IDENTIFIERS, least_novelty: float =
             m = CANDIDATE.match(text, m.start())  # to its own end, past the reach
             read = m.end()
             earlier = bisect_left(starts, m.end())
-            if looks_coded(m[0]) and not (earlier and ends[earlier - 1] > m.start()):
+            if not (earlier and ends[earlier - 1] > m.start()):
                 rate = novelty(text, m.start(), min(m.end(), m.start() + 4096), dictionary)
                 if rate >= least_novelty:
                     found.append(("novel", *m.span(), rate))

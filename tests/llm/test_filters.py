@@ -1,6 +1,8 @@
 """Personal data, secrets, licenses, quality counts and URL rules against plain versions of their definitions."""
 
+import random
 import re
+import string
 from collections import Counter
 
 from signal_lake.llm import credentials, licenses, personal_data, quality, url_filter
@@ -76,6 +78,18 @@ def test_novel_strings_are_random_ones():
     assert novel("a plain 9fKq27ZtXv81LmWp30Rb without a cue") == []
 
 
+def test_keys_with_few_digits_are_novel_and_names_are_not():
+    # The keys are made up for the test.
+    novel = lambda text: [text[s:e] for k, s, e, _ in credentials.find_spans(text) if k == "novel"]
+    key = "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"
+    assert novel(f"aws_secret_access_key = {key}") == [key]
+    rng = random.Random(4)
+    keys = ["".join(rng.choices(string.ascii_letters + "+/", k=32)) for _ in range(200)]
+    assert sum(novel(f"the bearer {k} here") == [k] for k in keys) >= 195
+    names = ["getUserAccountBalance", "/usr/local/share/ca-certificates/extra", "com.example.app.security.TokenProvider", "refresh_token_expires_in_seconds", "UsernamePasswordAuthenticationFilter"]
+    assert [n for n in names if novel(f"the bearer {n} here") or novel(f"authorization: {n}")] == []
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = list(zip(words, words[1:], words[2:]))
