@@ -23,6 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signal_lake.llm.personal_data import lower_ascii
 from signal_lake.llm.vocabulary import WORDS
 from signal_lake.llm.workers import send_code
 
@@ -92,7 +93,7 @@ def novelty(text: str, start: int, end: int, dictionary: str = IDENTIFIERS, arou
 
 def find_spans(text: str, dictionary: str = IDENTIFIERS, least_novelty: float = 0.78, reach: int = 80) -> list[tuple[str, int, int, float]]:
     """All spans as (kind, start, end, novelty), by start and kind; offsets count code points."""
-    words = [(last, word) for last, word in sensitive_words().iter(text.lower())]
+    words = [(last, word) for last, word in sensitive_words().iter(lower_ascii(text))]
     known = [("hex", m.start(), m.end(), m.start()) for m in HEX.finditer(text)]
     if "AKIA" in text:
         known += [("access", m.start(), m.end(), m.start()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]

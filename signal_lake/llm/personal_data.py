@@ -49,6 +49,11 @@ def anchors() -> ahocorasick.Automaton:
     return found
 
 
+def lower_ascii(text: str) -> str:
+    """The text with A-Z in lower case and all else as it is, so that every place stays where it was."""
+    return text.encode().lower().decode()
+
+
 def luhn(digits: str) -> bool:
     doubled = [int(d) * 2 for d in digits[-2::-2]]
     return (sum(map(int, digits[::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
@@ -76,8 +81,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     """All spans of the text as (kind, start, end) in code points, by kind and start."""
     found: dict[str, list[tuple[int, int]]] = {k: [] for k in KINDS}
     done = dict.fromkeys((*KINDS, "number"), 0)  # up to where each parser has read
-    lowered = text.lower()
-    for last, mark in anchors().iter(lowered if len(lowered) == len(text) else text):
+    for last, mark in anchors().iter(lower_ascii(text)):
         at = last - len(mark) + 1
         if mark == "@":
             start = at

@@ -90,6 +90,14 @@ def test_keys_with_few_digits_are_novel_and_names_are_not():
     assert [n for n in names if novel(f"the bearer {n} here") or novel(f"authorization: {n}")] == []
 
 
+def test_dotted_capital_i_moves_nothing():
+    # The account number and the key are made up for the test.
+    text = "İ" * 200 + " IBAN: GB82 WEST 1234 5698 7654 32 or Mailto:ann.lee"
+    assert [(k, text[s:e]) for k, s, e in personal_data.find_spans(text) if k in ("account", "address")] == [("address", "Mailto:ann.lee"), ("account", "GB82 WEST 1234 5698 7654 32")]
+    text = "İ" * 200 + " the BEARER 9fKq27ZtXv81LmWp30Rb here"
+    assert [text[s:e] for _, s, e, _ in credentials.find_spans(text)] == ["9fKq27ZtXv81LmWp30Rb"]
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = list(zip(words, words[1:], words[2:]))
