@@ -35,6 +35,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
 
+BLOCK = 256
+
 ASSIGNED_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 SENSITIVE_WORDS = (*ASSIGNED_NAMES, "passphrase", "pwd", "credential", "private key", "access key", "bearer", "authorization", "signature", "client_id", "webhook")
 
@@ -91,6 +93,16 @@ def novelty(text: str, start: int, end: int, dictionary: str = IDENTIFIERS, arou
     return max(0, size(before + after + value) - size(before + after)) / len(value.encode())
 
 
+def highest_novelty(text: str, start: int, end: int, dictionary: str = IDENTIFIERS) -> float:
+    """The novelty of the string, or of its most novel part if it has several blocks of 256 characters.
+
+    The blocks are equally long, so that none is too short to be measured well.
+    """
+    blocks = max(1, -(-(end - start) // BLOCK))
+    cuts = [start + (end - start) * k // blocks for k in range(blocks + 1)]
+    return max(novelty(text, a, b, dictionary) for a, b in zip(cuts, cuts[1:]))
+
+
 def find_spans(text: str, dictionary: str = IDENTIFIERS, least_novelty: float = 0.78, reach: int = 80) -> list[tuple[str, int, int, float]]:
     """All spans as (kind, start, end, novelty), by start and kind; offsets count code points."""
     words = [(last, word) for last, word in sensitive_words().iter(lower_ascii(text))]
@@ -99,7 +111,7 @@ def find_spans(text: str, dictionary: str = IDENTIFIERS, least_novelty: float =
         known += [("access", m.start(), m.end(), m.start()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     if any(word in ASSIGNED_NAMES for _, word in words):
         known += [("assign", m.start(), m.end(), m.start(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
-    found = [(kind, start, end, novelty(text, value, min(end, value + 4096), dictionary)) for kind, start, end, value in known]
+    found = [(kind, start, end, highest_novelty(text, value, end, dictionary)) for kind, start, end, value in known]
 
     known.sort(key=lambda s: s[1])
     starts, ends = [s[1] for s in known], list(accumulate((s[2] for s in known), max))
@@ -110,7 +122,7 @@ def find_spans(text: str, dictionary: str = IDENTIFIERS, least_novelty: float =
             read = m.end()
             earlier = bisect_left(starts, m.end())
             if not (earlier and ends[earlier - 1] > m.start()):
-                rate = novelty(text, m.start(), min(m.end(), m.start() + 4096), dictionary)
+                rate = highest_novelty(text, *m.span(), dictionary)
                 if rate >= least_novelty:
                     found.append(("novel", *m.span(), rate))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
@@ -120,8 +132,8 @@ def find(df: DataFrame, text: str = "text", spans: str = "spans", dictionary: st
     """Add all secrets of the text as an array of (kind, start, end, novelty), by start and kind.
 
     The end is exclusive. Spans of one kind don't overlap. A null or empty
-    text has none. Texts are read whole; a value's novelty is measured on up
-    to 4,096 of its characters.
+    text has none. Texts are read whole; a long value has the novelty of its
+    most novel part.
     """
     send_code(df)
 

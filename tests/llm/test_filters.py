@@ -98,6 +98,14 @@ def test_dotted_capital_i_moves_nothing():
     assert [text[s:e] for _, s, e, _ in credentials.find_spans(text)] == ["9fKq27ZtXv81LmWp30Rb"]
 
 
+def test_random_part_late_in_a_long_string():
+    # The key is made up for the test.
+    key = "".join(random.Random(8).choices(string.ascii_letters + string.digits, k=1000))
+    found = lambda text: [(k, s, e) for k, s, e, _ in credentials.find_spans(text)]
+    assert found("the bearer " + "x" * 6000 + key) == [("novel", 11, 7011)]
+    assert found("the bearer " + "/usr/local/share" * 500) == []
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = list(zip(words, words[1:], words[2:]))
