@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signal_lake.llm.license_texts import TEXTS
 from signal_lake.llm.workers import send_code
 
 #: Short phrases that name a license; every place where one stands is counted.
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
-#: Wording of licenses and their usual notices, by label.
+#: Wording of licenses, in full, and of the short notices that name them, by label.
 TEMPLATES = [
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this <8> to deal in the <4> without restriction"),
+    *TEXTS,
     ("mit", "the mit license [mit]"),
     ("apache-2", "licensed under the apache license version 2 [0]"),
     ("cc-by-nc", "creative commons attribution non commercial <3> license"),
@@ -31,7 +32,6 @@ TEMPLATES = [
     ("gpl-3", "gnu general public license [as published by the free software foundation] [either] version 3 [of the license]"),
     ("gpl-2", "gnu general public license [as published by the free software foundation] [either] version 2 [of the license]"),
     ("lgpl", "gnu lesser general public license [as published by the free software foundation] [either] version <2>"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("mpl-2", "mozilla public license [v] [version] 2 0"),
 ]
 #: ASCII bytes that are neither digits nor small letters part words.

@@ -148,6 +148,27 @@ def test_license_templates():
     assert not accepted("grant of to holders") and not accepted("grant to one two three holders")
 
 
+def test_licenses_need_their_whole_wording():
+    # Shortened and changed license texts are made up for the test.
+    known = licenses.automaton(tuple((label, wording, False) for label, wording in licenses.TEMPLATES))
+    labels = lambda text: licenses.scan_text(text, known)["labels"]
+    grant = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+        to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+        whom the Software is furnished to do so"""
+    notice = """, subject to the following conditions: The above copyright notice and this permission notice shall be included in
+        all copies or substantial portions of the Software."""
+    disclaimer = """ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+        THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+        COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+        ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    assert labels(grant + notice + disclaimer) == ["mit"]
+    assert labels(grant + "." + disclaimer) == labels(grant + notice + " The Software shall be used for Good, not Evil." + disclaimer) == labels(grant + notice) == []
+    assert labels("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:") == []
+    bsd = dict(licenses.TEXTS)["bsd"]
+    assert labels(re.sub(r"<\d+>", "the holder", re.sub(r"\[+[^\]]*\]+|\]", "", bsd))) == ["bsd"]
+
+
 def test_url_rules_equal_plain_rules(spark):
     urls = [
         None, "", "no scheme", "http://", "https://Example.COM/en/1?x#y", "http://www.example.com/en/", "http://a.www.example.com/en/2", "http://example.com",
