@@ -24,7 +24,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Rules of host and start of path, with their verdicts; subdomains are included and the longest rule wins.
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 #: Sites that no rule names are blocked if their host or path matches one of these.
-BLOCKED = ("*spam*/**", "*casino*/**", "*-bets*/**", "*free-prize*/**", "*porn*/**", "*xxx*/**", "*malware*/**", "*phishing*/**")
+BLOCKED = tuple(f"**{word}**" for word in ("spam", "casino", "-bets", "free-prize", "porn", "xxx", "malware", "phishing"))
 
 
 class Patterns:
@@ -97,21 +97,23 @@ def judge(df: DataFrame, url: str = "url", rules: dict[str, str] | None = None,
     """Add host, path, the longest fitting rule and the verdict ``allow`` or ``block``.
 
     Where no rule fits, ``rule`` is null and the URL is blocked if it matches
-    one of the ``blocked`` patterns. A null or malformed URL fits no rule and
-    is allowed. URLs of any length are read in full.
+    one of the ``blocked`` patterns; these see an empty path as ``/``, which is
+    the same address. A null or malformed URL fits no rule and is allowed. URLs
+    of any length are read in full.
     """
     rules = RULES if rules is None else rules
     longest = sorted(rules, key=len, reverse=True)
-    patterns = (*(f"{r}**" for r in longest), *(f"*.{r}**" for r in longest), *blocked)
+    patterns = (*(f"{r}**" for r in longest), *(f"*.{r}**" for r in longest))
     send_code(df)
 
     @F.arrow_udf("struct<rule:string,verdict:string>")
     def judged(urls: pa.Array) -> pa.Array:
-        found = compiled(patterns).match(urls.to_pylist())
+        urls = urls.to_pylist()
+        found = compiled(patterns).match(urls)
         n = len(longest)
         fits = found[:, :n] | found[:, n : 2 * n]
         first = np.where(fits.any(1), fits.argmax(1), -1) if n else np.full(len(found), -1)
-        other = found[:, 2 * n :].any(1)
+        other = compiled(blocked).match([u + "/" if u and "/" not in u else u for u in urls]).any(1)
         names = [longest[k] if k >= 0 else None for k in first]
         verdicts = [rules[r] if r else "block" if bad else "allow" for r, bad in zip(names, other)]
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(verdicts, pa.string())], ["rule", "verdict"])

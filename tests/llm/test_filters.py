@@ -186,3 +186,14 @@ def test_url_rules_equal_plain_rules(spark):
         row = found[i]
         assert (row.host, row.path, row.rule) == (host, path, best), url
         assert row.verdict == (url_filter.RULES[best] if best else "block" if "casino" in host else "allow")
+
+
+def test_blocked_words_in_bare_hosts_and_paths(spark):
+    urls = {
+        "https://free-casino.org": "block", "https://free-casino.org?x=1": "block", "https://free-casino.org/": "block", "http://b.org/casino/": "block",
+        "http://b.org/a/my-casino.html": "block", "http://b.org/a?casino": "allow", "http://b.org": "allow", "http://a.com/casino": "allow", "casino": "allow",
+    }
+    verdicts = lambda **how: {r.url: r.verdict for r in url_filter.judge(spark.createDataFrame([(u,) for u in urls], "url string"), **how).collect()}
+    assert verdicts() == urls
+    assert verdicts(rules={}, blocked=("*casino*/**",))["https://free-casino.org"] == "block"
+    assert set(verdicts(rules={}, blocked=()).values()) == {"allow"}
