@@ -66,34 +66,32 @@ def repeat_words(words: Column) -> Column:
     """How many words lie in a three-word window that the text has more than once.
 
     Most texts have no such window, which their windows' hashes show at once.
-    For the others, each window becomes one number, its hash followed by its
-    place. Sorted, equal windows are neighbours; the words themselves confirm it.
+    For the others, the hashes are sorted with their places. Equal windows are
+    then neighbours; the words themselves confirm it.
     """
     n = F.size(words)
-    word = lambda i, k: F.get(words, (i + k).cast("int"))
+    word = lambda i, k: F.get(words, i + k)
     hashes = F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
 
-    def covered(found: Column, bits: int) -> Column:
-        place = lambda x: x.bitwiseAND(F.lit((1 << bits) - 1).cast("long"))
+    def same(x: Column, y: Column) -> Column:
+        alike = x["hash"] == y["hash"]
+        for k in range(3):
+            alike = alike & (word(x["place"], k) == word(y["place"], k))
+        return F.coalesce(alike, F.lit(False))
 
-        def same(x: Column, y: Column) -> Column:
-            alike = F.shiftright(x, bits) == F.shiftright(y, bits)
-            for k in range(3):
-                alike = alike & (word(place(x), k) == word(place(y), k))
-            return F.coalesce(alike, F.lit(False))
+    def repeated(order: Column) -> Column:
+        return F.filter(order, lambda x, i: same(x, F.get(order, i - 1)) | same(x, F.get(order, i + 1)))
 
-        def repeated(order: Column) -> Column:
-            return F.filter(order, lambda x, i: same(x, F.get(order, i - 1)) | same(x, F.get(order, i + 1)))
-
-        numbered = F.transform(found, lambda x, i: F.shiftleft(x, bits).bitwiseOR(i.cast("long")))
-        places = F.sort_array(F.transform(bound(F.sort_array(numbered), repeated), place))
+    def covered(found: Column) -> Column:
+        placed = F.transform(found, lambda x, i: F.struct(x.alias("hash"), i.alias("place")))
+        places = F.sort_array(F.transform(bound(F.sort_array(placed), repeated), lambda x: x["place"].cast("long")))
         zero = F.struct(F.lit(0).cast("long").alias("words"), F.lit(-3).cast("long").alias("last"))
         add = lambda seen, i: F.struct((seen["words"] + F.least(F.lit(3).cast("long"), i - seen["last"])).alias("words"), i.alias("last"))
         return F.aggregate(places, zero, add, lambda seen: seen["words"])
 
     def counted(found: Column) -> Column:
         none = F.size(F.array_distinct(found)) == F.size(found)
-        return F.when(none, F.lit(0).cast("long")).when(n < 1 << 20, covered(found, 20)).otherwise(covered(found, 31))
+        return F.when(none, F.lit(0).cast("long")).otherwise(covered(found))
 
     return F.when(n < 3, F.lit(0).cast("long")).otherwise(bound(hashes, counted))
 

@@ -130,6 +130,13 @@ def test_quality_counts_and_verdicts(spark):
     assert quality.judge(table(spark, [])).count() == 0
 
 
+def test_repeats_around_a_window_with_a_like_hash(spark):
+    # The hashes of the first two windows of numbers agree in their last 44 bits.
+    text = "3692188 of them . 3953955 of them ; 3692188 of them"
+    row = quality.judge_with_counts(table(spark, [(1, text, None)])).collect()[0]
+    assert row.n_repeat_words == plain_counts(text)[-1] == 6
+
+
 def test_licenses_equal_plain_search(spark):
     found = {r.doc_id: r for r in licenses.scan(table(spark, ROWS)).collect()}
     for doc_id, text, _ in ROWS:
