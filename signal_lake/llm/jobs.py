@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signal_lake.llm import byte_pair, credentials, fingerprints, licenses, near_copies, packing, personal_data, quality, sharding, url_filter
+from signal_lake.llm import byte_pair, credentials, fingerprints, languages, licenses, near_copies, packing, personal_data, quality, sharding, url_filter
 from signal_lake.llm.storage import new_path, stored
 from signal_lake.sources.tables import read_table
 
@@ -119,3 +119,13 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
         F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
     )
+
+
+def language_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The most likely language of every document, from a model that never saw a fourth of them.
+
+    Documents held out, as ``held_out`` tells, are those whose id has a CRC-32 of two modulo four.
+    """
+    docs = documents(spark, root).select("doc_id", "text", "lang").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    model = languages.fit(docs.where(~F.col("held_out")))
+    return languages.identify(docs.drop("lang"), model, language="lang_pred").select("doc_id", "held_out", "lang_pred", "score")
