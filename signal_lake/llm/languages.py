@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signal_lake.llm.storage import stored
@@ -24,6 +24,7 @@ from signal_lake.llm.workers import send_code
 
 SLOTS, LONGEST = 1 << 16, 4
 UNKNOWN = "und"
+MOST_LANGUAGES = 500
 LETTER = re.compile(r"[^\W\d_]")
 BLOCK_CHARS = 1 << 20
 
@@ -161,12 +162,17 @@ def fit(df: DataFrame, text: str = "text", language: str = "lang", sample: int =
     """
     send_code(df)
     labelled = df.select(F.col(text).alias("text"), F.col(language).alias("language")).where("text is not null and text rlike '\\\\p{L}' and language is not null")
-    sizes = labelled.groupBy("language").count()
+    sizes = labelled.groupBy("language").count().limit(MOST_LANGUAGES + 1).collect()
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
+    languages = sorted(row["language"] for row in sizes)
+    if not languages:
+        raise ValueError("no text has a language to learn")
     frequencies, texts = slot_frequencies(labelled, "text")
     rarity = np.log((1 + texts) / (1 + frequencies)) + 1
-    shares = sizes.select(F.col("language").alias("named"), (F.lit(sample) / F.count("*").over(Window.partitionBy()) / F.col("count")).alias("share"))
+    share = F.create_map(*[F.lit(x) for row in sizes for x in (row["language"], sample / len(sizes) / row["count"])])
     chance = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
-    drawn = labelled.join(shares, F.col("language") == F.col("named")).where(chance < F.col("share"))
+    drawn = labelled.where(chance < share[F.col("language")])
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,14 +180,20 @@ def fit(df: DataFrame, text: str = "text", language: str = "lang", sample: int =
             packed = [pa.array([x[i].astype("<i4").tobytes() for x in found], pa.binary()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch["language"], *packed], ["language", "slots", "counts"])
 
-    rows = drawn.select("language", "text").mapInArrow(features, "language string, slots binary, counts binary")
-    rows = stored(rows, "language-sample").orderBy("language", "slots", "counts").collect()
-    languages = sorted({row["language"] for row in rows})
-    examples = []
-    for row in rows:
-        slots, counts = np.frombuffer(row["slots"], "<i4"), np.frombuffer(row["counts"], "<i4")
-        examples.append((slots, weigh(slots, counts, rarity), languages.index(row["language"])))
-    return train(examples, languages, rarity)
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = []
+        for language, slots, counts in (row.values() for batch in batches for row in batch.to_pylist()):
+            slots = np.frombuffer(slots, "<i4")
+            examples.append((slots, weigh(slots, np.frombuffer(counts, "<i4"), rarity), languages.index(language)))
+        model = train(examples, languages, rarity)
+        yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "bias": model.bias.tobytes(), "temperature": model.temperature}])
+
+    rows = stored(drawn.select("language", "text").mapInArrow(features, "language string, slots binary, counts binary"), "language-sample")
+    # The sample is bounded, so one task can learn from it.
+    one = rows.repartition(1).sortWithinPartitions("language", "slots", "counts")
+    row = one.mapInArrow(trained, "weights binary, bias binary, temperature double").head()
+    weights = np.frombuffer(row["weights"], np.float32).reshape(SLOTS, len(languages))
+    return Model(languages, rarity, weights, np.frombuffer(row["bias"], np.float64), row["temperature"])
 
 
 def identify(df: DataFrame, model: Model, text: str = "text", language: str = "language", score: str = "score") -> DataFrame:

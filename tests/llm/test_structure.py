@@ -193,6 +193,11 @@ def test_languages_are_told_apart(spark):
     assert [(r.language, r.score) for r in odd[1:]] == [("und", 0.0)] * 3 and odd[0].language == "aa"
 
 
+def test_nothing_to_learn_is_an_error(spark):
+    with pytest.raises(ValueError):
+        languages.fit(spark.createDataFrame([("aa", "12"), (None, "ka")], "lang string, text string"))
+
+
 @pytest.mark.parametrize("text", ["", "a", "abcdefg hij" * 40])
 def test_slots_count_every_n_gram(text, monkeypatch):
     whole = languages.count_slots(text)
