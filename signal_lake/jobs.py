@@ -418,9 +418,17 @@ def compact_aged(spark: SparkSession, root: str, now: datetime = lifecycle.DEFAU
     return plan
 
 
-def expire_aged(spark: SparkSession, root: str, now: datetime = lifecycle.DEFAULT_NOW) -> DataFrame:
-    """Kept and expired rows per signal kind under 30-day retention by row time."""
-    return lifecycle.retention_counts(telemetry(spark, root), now)
+def expire_aged(
+    spark: SparkSession, root: str, now: datetime = lifecycle.DEFAULT_NOW, days: int = lifecycle.RETENTION_DAYS, dry_run: bool = False, lake_root: str | None = None
+) -> DataFrame:
+    """Store telemetry as Silver, apply retention by row time, and return kept and expired rows per signal kind.
+
+    Bronze files are judged by the listing in ``lake_files``. Gold is rebuilt
+    from the rows that stay.
+    """
+    lake = LakePaths(lake_root or scratch_path(spark, "lake"))
+    silver.store_table(spark, telemetry(spark, root), lake, "telemetry")
+    return maintenance.expire(spark, lake, now, days, dry_run, read_table(spark, root, "lake_files"))
 
 
 def manifest_file_status(spark: SparkSession, root: str) -> DataFrame:

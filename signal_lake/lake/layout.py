@@ -3,14 +3,14 @@
 ::
 
     <root>/bronze/...                 raw NDJSON as landed (and compacted Parquet beside it)
-    <root>/silver/                    canonical rows, partitioned by signal_type, event_date, batch_id
+    <root>/silver/                    canonical rows, partitioned by part (a batch or a merge), kind, event_date
     <root>/gold/<table>/              one Parquet table per aggregate
     <root>/_quarantine/               bad lines, partitioned by batch_id
     <root>/_audit/ingest_stats/       per-file refinement counts, partitioned by batch_id
     <root>/_progress/refined_files/   Bronze files already refined, partitioned by batch_id (the commit record)
     <root>/_progress/compacted/       Bronze sources replaced by a compacted Parquet copy
     <root>/_progress/expired_bronze/  Bronze files past retention
-    <root>/_progress/retention/       retention cutoffs applied to Silver
+    <root>/_progress/live-silver/     manifests of the Silver folders that readers use
     <root>/_checkpoints/<query>/      streaming checkpoints
 
 Any Hadoop-compatible URI works as a root; local paths are used in tests.
@@ -57,8 +57,8 @@ class LakePaths:
         return self._join("_progress", f"refined_files-{self.silver_dir}" if self.silver_dir != "silver" else "refined_files")
 
     @property
-    def retention(self) -> str:
-        return self._join("_progress", "retention")
+    def live(self) -> str:
+        return self._join("_progress", f"live-{self.silver_dir}")
 
     @property
     def compacted(self) -> str:

@@ -17,6 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signal_lake.lake.markers import file_system
 from signal_lake.lake.refine import GOOD, classify_lines, is_bronze_ndjson
 from signal_lake.schema import iso_instant_ms
 
@@ -130,10 +131,13 @@ def list_files(spark: SparkSession, root: str, under: str | None = None) -> Data
 
     Uses the ``binaryFile`` source without selecting ``content``, so only
     file metadata is read. ``under`` (a folder relative to ``root``, such as
-    ``bronze``) limits the listing to that folder.
+    ``bronze``) limits the listing to that folder; a missing folder holds no files.
     """
     qualified = _qualified(spark, root)
     target = f"{root.rstrip('/')}/{under}" if under else root
+    folder, fs = file_system(spark, target)
+    if not fs.exists(folder):
+        return spark.createDataFrame([], "path string, size_bytes long, modified_at timestamp")
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

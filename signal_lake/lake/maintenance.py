@@ -2,10 +2,10 @@
 
 Neither job deletes files. Compaction writes each aged, already refined
 NDJSON file's lines, bad and blank ones too, as ``<name>.parquet`` beside it and records the
-source as superseded once the copy is in place; retention records the
-Silver cutoff and the Bronze files past it. Readers honour these records
-(``bronze_lines`` below and ``read_silver``), and physical removal is left
-to the storage's lifecycle rules, which can act on the same records.
+source as superseded once the copy is in place. Retention moves Silver readers
+to folders without the expired rows and records the Bronze files past the
+cutoff. ``bronze_lines`` below honours these records, and physical removal is
+left to the storage's lifecycle rules, which can act on the same records.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signal_lake.lake import gold, lifecycle
+from signal_lake.lake import gold, lifecycle, live
 from signal_lake.lake.layout import LakePaths
 from signal_lake.lake.refine import is_bronze_ndjson
 from signal_lake.lake.silver import read_if_exists, read_silver, refined_files
 from signal_lake.sources.bronze import read_compacted_lines, read_bronze_text
+from signal_lake.session import checkpoint_root
 from signal_lake.sources.files import write_parquet_files
 
 
@@ -56,8 +57,9 @@ def bronze_lines(spark: SparkSession, lake: LakePaths) -> DataFrame:
         return text
     expired = read_if_exists(spark, lake.expired_bronze)
     if expired is not None:
-        compacted = compacted.join(expired.select(F.regexp_replace("path", r"[.]parquet$", ".json").alias("file_path")),
-                                   "file_path", "left_anti")
+        # A copy is as old as its own file, not as the source that it replaced.
+        copies = expired.where(F.col("path").endswith(".parquet")).select(F.regexp_replace("path", r"[.]parquet$", ".json").alias("file_path"))
+        compacted = compacted.join(copies, "file_path", "left_anti")
     return text.unionByName(compacted)
 
 
@@ -101,25 +103,33 @@ def compact(spark: SparkSession, lake: LakePaths, now: datetime, age_ms: int = l
     return copy_lines(spark, lake, read_bronze_text(spark, lake.root, files=names), now)
 
 
+def expired_files(spark: SparkSession, lake: LakePaths, now: datetime, days: int = lifecycle.RETENTION_DAYS, listing: DataFrame | None = None) -> DataFrame:
+    """Bronze files past retention that no earlier run recorded and no compacted copy has replaced."""
+    listing = lifecycle.list_files(spark, lake.root, under="bronze") if listing is None else listing
+    stale = lifecycle.bronze_expiry_plan(listing, now, days)
+    skip = superseded_paths(spark, lake)
+    return stale if skip is None else stale.join(skip.withColumnRenamed("file_path", "path"), "path", "left_anti")
+
+
 def expire(
-    spark: SparkSession, lake: LakePaths, now: datetime, days: int = lifecycle.RETENTION_DAYS, dry_run: bool = False
+    spark: SparkSession, lake: LakePaths, now: datetime, days: int = lifecycle.RETENTION_DAYS, dry_run: bool = False, listing: DataFrame | None = None
 ) -> DataFrame:
-    """Apply retention: kept and expired Silver rows per kind; unless a dry run, record and apply it.
+    """Apply retention: kept and expired Silver rows per kind; a dry run only reports (see also ``expired_files``).
 
-    Applying it records the cutoff (Silver readers then leave older rows
-    out; whole expired date partitions are pruned by ``event_date``),
-    records Bronze files modified before the cutoff, and rebuilds Gold from
-    the retained rows.
+    Silver readers move to folders without the expired rows, Bronze files
+    modified before the cutoff are recorded for readers to skip, and Gold is
+    rebuilt from the retained rows. ``listing`` gives the lake's files; by
+    default they are listed.
     """
-    events = read_silver(spark, lake)
-    counts = lifecycle.retention_counts(events, now, days)
+    counts = lifecycle.retention_counts(read_silver(spark, lake), now, days)
     if dry_run:
         return counts
     counts = spark.createDataFrame(counts.collect(), counts.schema)
-    cutoff = lifecycle.epoch_ms(now) - days * 86_400_000
-    _append(spark.createDataFrame([(cutoff, now)], "cutoff_ms long, applied_at timestamp"), lake.retention)
-    stale = lifecycle.bronze_expiry_plan(lifecycle.list_files(spark, lake.root, under="bronze"), now, days)
-    _append(stale.withColumn("expired_at", F.lit(now).cast("timestamp")), lake.expired_bronze)
+    live.drop_before(spark, lake, lifecycle.epoch_ms(now) - days * 86_400_000)
+    stale = expired_files(spark, lake, now, days, listing).withColumn("expired_at", F.lit(now).cast("timestamp"))
+    # The record is also read here, so its new rows are stored before they are added.
+    checkpoint_root(spark)
+    _append(stale.checkpoint(), lake.expired_bronze)
     gold.restart_partials(spark, lake)
     gold.refresh(spark, lake)
     return counts
