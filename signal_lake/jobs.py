@@ -12,13 +12,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signal_lake.lake import datasets, gold, lifecycle, maintenance, rebuild, refine, silver
+from signal_lake.lake import datasets, gold, lifecycle, maintenance, publication, rebuild, refine, silver
 from signal_lake.sources import external
 from signal_lake.lake.layout import LakePaths
 
 from signal_lake.operators.quantiles import latency_summary as _latency_summary
 from signal_lake.operators import graph
-from signal_lake.plans import analytics, correlations, replay, reports, sql_surface
+from signal_lake.plans import analytics, correlations, incidents, replay, reports, sql_surface
 from signal_lake.plans.views import register_signal_views
 from signal_lake.session import scratch_path
 from signal_lake.sources.tables import read_signals, read_table
@@ -102,6 +102,16 @@ def gold_phase_timings(spark: SparkSession, root: str, lake_root: str | None = N
     return gold.read_gold(spark, lake, "phase_timings").orderBy(*[F.col(c).asc_nulls_last() for c in ("experiment_id", "scenario", "timestamp")])
 
 
+def publish_experiment_reports(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Publish six reports for every experiment as tables, and return how many rows each experiment has in each."""
+    return publication.publish_reports(spark, telemetry(spark, root), LakePaths(lake_root or scratch_path(spark, "lake")))
+
+
+def incident_windows(spark: SparkSession, root: str, gap_ms: int = incidents.GAP_MS) -> DataFrame:
+    """Trouble signals of each experiment grouped into incidents, with what came first and what was hit."""
+    return incidents.incident_windows(telemetry(spark, root), gap_ms)
+
+
 # --- latency ----------------------------------------------------------------------
 
 

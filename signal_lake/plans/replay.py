@@ -27,6 +27,9 @@ TIMELINE_LIMIT = 500
 FLOW_LIMIT = 50
 
 
+REPORT_TOOLS = ["timeline", "burst_summary", "compare", "bottlenecks", "phases", "flows", "predict", "configs", "scaling"]
+
+
 def report_row_counts(events: DataFrame) -> DataFrame:
     """Rows each per-experiment report returns, per experiment: ``(experiment_id, tool, rows)``.
 
@@ -98,7 +101,9 @@ def compare_row_counts(pairs: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def replay(query_log: DataFrame, compare_requests: DataFrame, events: DataFrame) -> DataFrame:
-    """Every logged request with its logged row count, today's count, and whether they agree.
+    """Every logged report request with its logged row count, today's count, and whether they agree.
+
+    Requests of other tools, such as ad-hoc SQL, are left out.
 
     ``compare_requests`` has the second experiment of each ``compare`` request.
     """
@@ -106,7 +111,7 @@ def replay(query_log: DataFrame, compare_requests: DataFrame, events: DataFrame)
         F.col("experiment_id").alias("_exp"), F.col("tool").alias("_tool1"), F.col("rows").alias("_r1")
     )
     glob = global_row_counts(events).select(F.col("tool").alias("_tool2"), F.col("rows").alias("_r2"))
-    log = query_log.select("query_id", "tool", "experiment_id", "status", F.col("rows_returned").alias("logged_rows"))
+    log = query_log.where(F.col("tool").isin(*REPORT_TOOLS)).select("query_id", "tool", "experiment_id", F.col("rows_returned").alias("logged_rows"))
     compared = log.filter(F.col("tool") == "compare").join(compare_requests.select("query_id", "experiment_b"), "query_id", "left")
     pairs = compared.select(F.col("experiment_id").alias("experiment_a"), "experiment_b")
     pair_rows = compare_row_counts(pairs.distinct(), events)
@@ -119,8 +124,5 @@ def replay(query_log: DataFrame, compare_requests: DataFrame, events: DataFrame)
     replayed = F.when(F.col("tool") == "compare", F.col("_r3")).otherwise(
         F.coalesce(F.col("_r1"), F.when(F.col("tool").isin("configs", "scaling"), F.col("_r2")))
     )
-    replayed = F.when(F.col("tool") != "query", F.coalesce(replayed, F.lit(0))).cast("long")
-    return joined.select(
-        "query_id", "tool", "experiment_id", "status", "logged_rows", replayed.alias("replayed_rows"),
-        F.when(F.col("logged_rows").isNotNull() & replayed.isNotNull(), F.col("logged_rows") == replayed).alias("matches"),
-    )
+    new_rows = F.coalesce(replayed, F.lit(0)).cast("long")
+    return joined.select("query_id", "tool", "experiment_id", "logged_rows", new_rows.alias("new_rows"), (F.col("logged_rows") == new_rows).alias("same_rows"))

@@ -80,27 +80,25 @@ def timeline(df: DataFrame, experiment: str = DEFAULT_EXPERIMENT, limit: int = 5
     )
 
 
-def burst_summary(df: DataFrame, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
-    """Peak pod counts, injection rate, duration, kills and drops per scenario."""
-    kept = for_experiment(df, experiment).filter(
-        F.col("event_type").isin(POLL_TICK, BURST_COMPLETE, SUBPROCESS_KILL)
-        | (F.col("signal_type") == "flow")
-    )
-    return (
-        kept.groupBy("scenario")
-        .agg(
-            F.max("running").alias("max_running"),
-            F.max("injected").alias("max_injected"),
-            F.max("injection_rate_pct").alias("injection_rate_pct"),
-            F.max("elapsed_ms").alias("duration_ms"),
-            F.max("peak_running").alias("peak_running"),
-            F.count_if(F.col("event_type") == SUBPROCESS_KILL).alias("kill_count"),
-            F.count_if(F.col("verdict") == DROPPED).alias("drop_count"),
-        )
-        .orderBy(F.col("scenario").asc_nulls_last())
+def burst_summaries(df: DataFrame) -> DataFrame:
+    """Peak pod counts, injection rate, duration, kills and drops per experiment and scenario."""
+    kept = df.filter(F.col("event_type").isin(POLL_TICK, BURST_COMPLETE, SUBPROCESS_KILL) | (F.col("signal_type") == "flow"))
+    return kept.groupBy("experiment_id", "scenario").agg(
+        F.max("running").alias("max_running"),
+        F.max("injected").alias("max_injected"),
+        F.max("injection_rate_pct").alias("injection_rate_pct"),
+        F.max("elapsed_ms").alias("duration_ms"),
+        F.max("peak_running").alias("peak_running"),
+        F.count_if(F.col("event_type") == SUBPROCESS_KILL).alias("kill_count"),
+        F.count_if(F.col("verdict") == DROPPED).alias("drop_count"),
     )
 
 
+def burst_summary(df: DataFrame, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """The burst summaries of one experiment, by scenario."""
+    return burst_summaries(for_experiment(df, experiment)).drop("experiment_id").orderBy(F.col("scenario").asc_nulls_last())
+
+
 def experiment_diff(
     df: DataFrame, a: str = DEFAULT_EXPERIMENT, b: str = DEFAULT_EXPERIMENT + " "
 ) -> DataFrame:
@@ -152,28 +150,20 @@ def bottleneck_evidence() -> list[Column]:
 EVIDENCE_COLUMNS = ["high_cpu", "kills", "connectivity", "drops", "restarts"]
 
 
-def bottleneck_rank(df: DataFrame, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
-    """Up to five fixed causes with their evidence counts, in one scan and one aggregate.
+def bottleneck_ranks(df: DataFrame) -> DataFrame:
+    """Up to five fixed causes per experiment with their evidence counts, in one scan and one aggregate.
 
     Ranks are constants: they do not depend on the evidence and are never
     renumbered; causes without evidence are left out.
     """
-    totals = for_experiment(df, experiment).agg(*bottleneck_evidence())
-    stacked = ", ".join(
-        f"{rank}L, '{name}', {col}, '{advice}'"
-        for (rank, name, advice), col in zip(BOTTLENECKS, EVIDENCE_COLUMNS)
-    )
-    return (
-        totals.selectExpr(f"stack(5, {stacked}) AS (rank, bottleneck, evidence, recommendation)")
-        .filter(F.col("evidence") > 0)
-        .select(
-            F.col("rank").cast("long"),
-            "bottleneck",
-            F.col("evidence").cast("long"),
-            "recommendation",
-        )
-        .orderBy("rank")
-    )
+    totals = df.groupBy("experiment_id").agg(*bottleneck_evidence())
+    stacked = ", ".join(f"{rank}L, '{name}', {col}, '{advice}'" for (rank, name, advice), col in zip(BOTTLENECKS, EVIDENCE_COLUMNS))
+    return totals.selectExpr("experiment_id", f"stack(5, {stacked}) AS (rank, bottleneck, evidence, recommendation)").filter(F.col("evidence") > 0)
+
+
+def bottleneck_rank(df: DataFrame, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """The causes found in one experiment, by rank."""
+    return bottleneck_ranks(for_experiment(df, experiment)).drop("experiment_id").orderBy("rank")
 
 
 def top_bottleneck() -> Column:
@@ -184,14 +174,18 @@ def top_bottleneck() -> Column:
     return expr
 
 
+def completed_phases(df: DataFrame) -> DataFrame:
+    return df.filter(F.col("event_type") == PHASE_COMPLETE)
+
+
+def phase_columns() -> list[Column | str]:
+    return ["scenario", "event_type", F.col("elapsed_ms").alias("duration_ms")]
+
+
 def phase_breakdown(df: DataFrame, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Every completed phase of one experiment, in scenario and time order."""
-    return (
-        for_experiment(df, experiment)
-        .filter(F.col("event_type") == PHASE_COMPLETE)
-        .orderBy(F.col("scenario").asc_nulls_last(), F.col("timestamp_ms").asc_nulls_last())
-        .select("scenario", "event_type", F.col("elapsed_ms").alias("duration_ms"))
-    )
+    ordered = completed_phases(for_experiment(df, experiment)).orderBy(F.col("scenario").asc_nulls_last(), F.col("timestamp_ms").asc_nulls_last())
+    return ordered.select(*phase_columns())
 
 
 FLOW_KEYS = ["src_pod", "dst_pod", "protocol", "verdict", "l7_type", "akeyless_flow"]
@@ -204,14 +198,20 @@ def flow_summary(df: DataFrame, experiment: str = DEFAULT_EXPERIMENT, limit: int
     and a pod named ``external`` look alike, and a false and a NULL flag stay
     two groups. Ties at the limit go by the raw keys, NULLs last.
     """
-    groups = (
-        for_experiment(df, experiment)
-        .filter(F.col("signal_type") == "flow")
-        .groupBy(*FLOW_KEYS)
-        .agg(F.count(F.lit(1)).alias("flow_count"))
-    )
-    top = groups.orderBy(F.col("flow_count").desc(), *[F.col(k).asc_nulls_last() for k in FLOW_KEYS]).limit(limit)
-    return top.select(
+    return flow_groups(for_experiment(df, experiment)).orderBy(*flow_order()).limit(limit).select(*flow_columns())
+
+
+def flow_groups(df: DataFrame) -> DataFrame:
+    """Flows counted per experiment and raw keys."""
+    return df.filter(F.col("signal_type") == "flow").groupBy("experiment_id", *FLOW_KEYS).agg(F.count(F.lit(1)).alias("flow_count"))
+
+
+def flow_order() -> list[Column]:
+    return [F.col("flow_count").desc(), *[F.col(k).asc_nulls_last() for k in FLOW_KEYS]]
+
+
+def flow_columns() -> list[Column | str]:
+    return [
         F.coalesce("src_pod", F.lit("external")).alias("source"),
         F.coalesce("dst_pod", F.lit("external")).alias("destination"),
         "protocol",
@@ -219,22 +219,21 @@ def flow_summary(df: DataFrame, experiment: str = DEFAULT_EXPERIMENT, limit: int
         "l7_type",
         "flow_count",
         F.when(F.col("akeyless_flow"), "AKEYLESS").otherwise("").alias("akeyless"),
-    )
+    ]
 
 
-def prediction_accuracy(df: DataFrame, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
-    """Predicted against actual throughput and time for completed bursts with a prediction.
+def predicted_bursts(df: DataFrame) -> DataFrame:
+    """Predicted against actual throughput and time for completed bursts with a prediction, all experiments together.
 
     ``gw_provision_verdict`` compares the predicted gateway count with
     ``burst_replicas``, the burst's pod count, as the report always has;
     a NULL ``burst_replicas`` gives ``MATCHED``.
     """
-    kept = for_experiment(df, experiment).filter(
-        (F.col("event_type") == BURST_COMPLETE) & F.col("predicted_gw_replicas").isNotNull()
-    )
+    kept = df.filter((F.col("event_type") == BURST_COMPLETE) & F.col("predicted_gw_replicas").isNotNull())
     s = secs(F.col("elapsed_ms"))
     pred, reps = F.col("predicted_gw_replicas"), F.col("burst_replicas")
-    return kept.orderBy(F.col("scenario").asc_nulls_last()).select(
+    return kept.select(
+        "experiment_id",
         "scenario",
         "predicted_gw_replicas",
         ratio(reps, s).alias("actual_throughput"),
@@ -250,6 +249,11 @@ def prediction_accuracy(df: DataFrame, experiment: str = DEFAULT_EXPERIMENT) ->
     )
 
 
+def prediction_accuracy(df: DataFrame, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
+    """The predicted bursts of one experiment, by scenario."""
+    return predicted_bursts(for_experiment(df, experiment)).drop("experiment_id").orderBy(F.col("scenario").asc_nulls_last())
+
+
 def config_comparison(df: DataFrame) -> DataFrame:
     """Every recorded run, ranked by duration among runs that requested as many pods.
 

@@ -78,7 +78,7 @@ def test_replayed_comparisons_take_both_experiments(spark):
     asked = [("a", "b"), ("b", "a"), ("a", "a"), ("a", "c"), ("c", "b"), ("c", "c"), (None, "b"), ("a", None), ("a", "b")]
     log = spark.createDataFrame([(i, "compare", a, "ok", 8) for i, (a, _) in enumerate(asked)], "query_id long, tool string, experiment_id string, status string, rows_returned long")
     second = spark.createDataFrame([(i, b) for i, (_, b) in enumerate(asked) if b], "query_id long, experiment_b string")
-    found = {r.query_id: r.replayed_rows for r in replay.replay(log, second, events).collect()}
+    found = {r.query_id: r.new_rows for r in replay.replay(log, second, events).collect()}
     assert found == {i: reports.experiment_diff(events, a or "none", b or "none").count() for i, (a, b) in enumerate(asked)}
     assert found[0] == 2 * 3 + 2 + 2
 
