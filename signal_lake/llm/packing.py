@@ -13,18 +13,18 @@ import os
 import string
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from signal_lake.llm.byte_pair import blocks, read_definition, row_slices, short_words
+from signal_lake.llm.byte_pair import read_definition, short_words
 from signal_lake.llm.storage import stored
 from signal_lake.llm.workers import send_code
 
@@ -80,13 +80,42 @@ class WordEncoder:
     def encode_text(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        for block in blocks(texts, 1 << 21):
-            split = [t.replace("\n", " ").split(" ") for t in block]
-            self.learn(set(filterfalse(self.words.__contains__, chain.from_iterable(split))))
-            yield from [b"".join(map(self.words.__getitem__, words)) for words in split]
-            if len(self.words) > self.remembered:
-                self.words = short_words(self.words, self.remembered) | {"": b""}
+    def encode(self, texts: pa.Array, end_token: int) -> pa.Array:
+        """Packed ids of each text, with ``end_token`` after them.
+
+        Arrow splits the texts and numbers their distinct words, so that only
+        these become Python objects; their ids are then gathered with numpy.
+        """
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self.learn({w for w in distinct if w not in self.words})
+        ids = [self.words[w] for w in distinct]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts = np.cumsum(lengths) - lengths
+        word = words.indices.to_numpy()
+        ends = np.cumsum(lengths[word])
+        places = np.arange(ends[-1]) + np.repeat(starts[word] - ends + lengths[word], lengths[word])
+        text_ends = ends[np.cumsum(pc.list_value_length(split).to_numpy()) - 1]
+        packed = np.insert(np.frombuffer(b"".join(ids), "<u4")[places], text_ends, end_token).astype("<u4", copy=False)
+        offsets = np.concatenate([[0], text_ends + np.arange(1, len(texts) + 1)]) * 4
+        if len(self.words) > self.remembered:
+            self.words = short_words(self.words, self.remembered) | {"": b""}
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(packed)])
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about so many bytes of text; a longer text has its own."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy().astype(np.int64)
+        start, held = 0, 0
+        for row, size in enumerate(sizes.tolist()):
+            if row > start and held + size > most:
+                yield batch.slice(start, row - start)
+                start, held = row, 0
+            held += size
+        if len(sizes) > start:
+            yield batch.slice(start)
 
 
 @lru_cache(maxsize=2)
@@ -104,13 +133,11 @@ def encode_stream(df: DataFrame, tokenizer_file: str, text: str, end_token: int)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, total = word_encoder(definition), TaskContext.get().partitionId(), 0
-        end = end_token.to_bytes(4, "little")
-        for batch in row_slices(batches):
-            ids = [x + end for x in encoder.encode(batch[text].to_pylist())]
-            ends = total + np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)
-            starts = np.concatenate([[total], ends[:-1]]) if len(ids) else ends
-            total = int(ends[-1]) if len(ids) else total
-            columns = [batch[f.name] for f in others] + [pa.array(ids, pa.binary()), pa.array(np.full(len(ids), part, np.int32)), pa.array(starts)]
+        for batch in text_slices(batches, text):
+            ids = encoder.encode(batch[text], end_token)
+            ends = total + np.cumsum(pc.binary_length(ids).to_numpy().astype(np.int64) // 4)
+            starts, total = np.concatenate([[total], ends[:-1]]), int(ends[-1])
+            columns = [batch[f.name] for f in others] + [ids, pa.array(np.full(len(ids), part, np.int32)), pa.array(starts)]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
         encoder.words = short_words(encoder.words, encoder.remembered) | {"": b""}
 
