@@ -51,6 +51,7 @@ class Vocabulary:
         if spec["normalizer"] or not letters.keys() <= self.ids.keys():
             raise ValueError("a byte-level vocabulary without a normalizer is needed")
         self.split_words = Tokenizer.from_str(definition).pre_tokenizer.pre_tokenize_str
+        self.longest = max(map(len, self.ids))
         self.prefixes = ahocorasick.Automaton()
         for token in self.ids:
             self.prefixes.add_word(token, 0)
@@ -116,13 +117,14 @@ class Vocabulary:
 
     def propose(self, word: str) -> list[int]:
         """Tokens of the word by greedy longest match."""
-        ids, found = self.ids, []
-        while word:
-            end = self.prefixes.longest_prefix(word)
-            while (token := ids.get(word[:end])) is None:
+        ids, found, start = self.ids, [], 0
+        while start < len(word):
+            rest = word[start : start + self.longest]
+            end = self.prefixes.longest_prefix(rest)
+            while (token := ids.get(rest[:end])) is None:
                 end -= 1
             found.append(token)
-            word = word[end:]
+            start += end
         return found
 
     def merge(self, word: str) -> list[int]:

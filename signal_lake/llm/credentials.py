@@ -2,7 +2,7 @@
 
 Three known forms are always reported: a value assigned to a name such as
 "password", an access key id, and a long run of hex digits. Beyond these, each
-long string near a sensitive word is a candidate. Its novelty is the number of
+long string in the line of a sensitive word, or in the line after it, is a candidate. Its novelty is the number of
 bytes it adds when its surroundings are compressed with it rather than without
 it, by a zstandard compressor whose dictionary and letter frequencies come from
 common identifiers and words. Names, paths and placeholders compress well; random
@@ -14,6 +14,7 @@ from __future__ import annotations
 import random
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -103,7 +104,22 @@ def highest_novelty(text: str, start: int, end: int, dictionary: str = IDENTIFIE
     return max(novelty(text, a, b, dictionary) for a, b in zip(cuts, cuts[1:]))
 
 
-def find_spans(text: str, dictionary: str = IDENTIFIERS, least_novelty: float = 0.78, reach: int = 80) -> list[tuple[str, int, int, float]]:
+def lines_with_next(text: str, places: list[int]) -> Iterator[tuple[int, int]]:
+    """The lines at ascending places and the line after each, every line once."""
+    read = -1
+    for place in places:
+        for _ in range(2):
+            end = text.find("\n", place)
+            end = len(text) if end < 0 else end
+            if end > read:
+                yield text.rfind("\n", 0, place) + 1, end
+                read = end
+            place = end + 1
+            if place >= len(text):
+                break
+
+
+def find_spans(text: str, dictionary: str = IDENTIFIERS, least_novelty: float = 0.78) -> list[tuple[str, int, int, float]]:
     """All spans as (kind, start, end, novelty), by start and kind; offsets count code points."""
     words = [(last, word) for last, word in sensitive_words().iter(lower_ascii(text))]
     known = [("hex", m.start(), m.end(), m.start()) for m in HEX.finditer(text)]
@@ -115,11 +131,8 @@ def find_spans(text: str, dictionary: str = IDENTIFIERS, least_novelty: float =
 
     known.sort(key=lambda s: s[1])
     starts, ends = [s[1] for s in known], list(accumulate((s[2] for s in known), max))
-    read = 0
-    for last, _ in words:
-        for m in CANDIDATE.finditer(text, max(read, last + 1), last + 1 + reach):
-            m = CANDIDATE.match(text, m.start())  # to its own end, past the reach
-            read = m.end()
+    for start, end in lines_with_next(text, [last for last, _ in words]):
+        for m in CANDIDATE.finditer(text, start, end):
             earlier = bisect_left(starts, m.end())
             if not (earlier and ends[earlier - 1] > m.start()):
                 rate = highest_novelty(text, *m.span(), dictionary)

@@ -37,7 +37,10 @@ DIGITS = re.compile(r"[0-9]+")
 SPACED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NAMED_LINK = re.compile(r"(?:https?|s?ftp|ssh)://[^\s/?#@]+@[A-Za-z0-9.-]+|(?:mailto|sip|xmpp|skype):[A-Za-z0-9._%+-]{3,}(?:@[A-Za-z0-9.-]+)?|tel:\+?[0-9][0-9().-]{6,}", re.I | re.A)
-AFTER_CUE = re.compile(r"(?:[ ._-]?(?:no|nr|num|number|nummer|id)\b)?\.?[ ]?[:=#]?[ ]{0,2}([A-Z0-9][A-Z0-9 -]{4,40}[A-Z0-9])", re.I | re.A)
+AFTER_CUE = re.compile(r"(?:[ ._-]?(?:no|nr|num|number|nummer|id)\b)?\.?(?: (?:is|was|ist|lautet|est|es))?[ ]?[:=#(]?[ (]{0,2}([A-Z0-9][A-Z0-9 -]{4,40}[A-Z0-9])", re.I | re.A)
+
+#: An IBAN is told by its form and check digits, whatever stands before it.
+IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 
 
 @lru_cache(maxsize=1)
@@ -65,14 +68,22 @@ def iban(value: str) -> bool:
     return bool(re.fullmatch(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}", value)) and int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def iban_at(text: str, start: int, end: int) -> tuple[int, int] | None:
+    """The longest IBAN that begins at the start and ends with a group of letters and digits."""
+    words = text[start:end]
+    for stop in [i for i in range(len(words), 14, -1) if i == len(words) or words[i] in " -"]:
+        if iban(re.sub("[ -]", "", words[:stop])):
+            return start, start + stop
+    return None
+
+
 def account_after(text: str, end: int) -> tuple[int, int] | None:
     """The account number that follows a cue word: an IBAN, or as many whole groups of digits as have 6 to 17 digits."""
     if not (m := AFTER_CUE.match(text, end)):
         return None
     start, words = m.start(1), m[1].upper()
-    for stop in [i for i in range(len(words), 14, -1) if i == len(words) or words[i] in " -"]:
-        if iban(re.sub("[ -]", "", words[:stop])):
-            return start, start + stop
+    if found := iban_at(words, 0, len(words)):
+        return start, start + found[1]
     number = re.match(r"[0-9](?:[ -]?[0-9]){5,16}(?![0-9A-Z])", words)
     return (start, start + number.end()) if number else None
 
@@ -114,7 +125,12 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
         elif at >= done["account"] and not text[at - 1 : at].isalnum() and (span := account_after(text, last + 1)):
             found["account"].append(span)
             done["account"] = span[1]
-    return [(kind, *span) for kind in KINDS for span in found[kind]]
+    cued = list(found["account"])
+    for m in IBAN.finditer(text):
+        span = iban_at(text, *m.span())
+        if span and not any(a < span[1] and span[0] < b for a, b in cued):
+            found["account"].append(span)
+    return [(kind, *span) for kind in KINDS for span in sorted(found[kind])]
 
 
 def find(df: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:

@@ -57,6 +57,26 @@ def test_account_numbers_within_a_sentence():
     assert personal_data.mask_text("account 12345678 is overdue") == "account <ACCOUNT> is overdue"
 
 
+def test_accounts_in_common_wording():
+    # The account numbers are made up for the test.
+    accounts = lambda text: [text[s:e] for k, s, e in personal_data.find_spans(text) if k == "account"]
+    assert accounts("my account number is 12345678") == ["12345678"]
+    number = "GB82 WEST 1234 5698 7654 32"
+    for text in (f"my IBAN is {number}.", f"The IBAN ({number})", f"{number} or {number} AND MORE"):
+        assert set(accounts(text)) == {number}, text
+    assert accounts("pay to GB82WEST12345698765432") == ["GB82WEST12345698765432"]
+    assert accounts("part XY12 ABCD 1234 5698 7654 32 of the list") == []
+
+
+def test_secrets_on_both_sides_of_a_cue():
+    # The key is made up for the test.
+    key = "wJa7rXUtnF3MIK7MDbNGbPxRf1CYzq9"
+    novel = lambda text: [text[s:e] for k, s, e, _ in credentials.find_spans(text) if k == "novel"]
+    for text in (f"{key} is the api token", f"{key} # webhook", "credential " + "and so on " * 30 + key, f"passphrase:\n{key}\n"):
+        assert novel(text) == [key], text
+    assert novel(f"{key}\n\nwebhook\n\n{key}") == []
+
+
 def test_secrets_equal_plain_search(spark):
     patterns = {
         "assign": (r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 8),
