@@ -13,6 +13,7 @@ import os
 import string
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 from unicodedata import is_normalized
 
 import numpy as np
@@ -86,19 +87,23 @@ class WordEncoder:
         Arrow splits the texts and numbers their distinct words, so that only
         these become Python objects; their ids are then gathered with numpy.
         """
-        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        # No other word has a line break, so the last one of each text stands for the end token.
+        ended = pc.binary_join_element_wise(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), "\n", " ")
+        split = pc.split_pattern(ended, " ")
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        self.learn({w for w in distinct if w not in self.words})
-        ids = [self.words[w] for w in distinct]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts = np.cumsum(lengths) - lengths
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.words["\n"] = end_token.to_bytes(4, "little")
+        self.learn(set(filterfalse(self.words.__contains__, distinct)))
+        ids = list(map(self.words.__getitem__, distinct))
+        lengths = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+        starts = np.cumsum(lengths, dtype=np.int32) - lengths
         word = words.indices.to_numpy()
-        ends = np.cumsum(lengths[word])
-        places = np.arange(ends[-1]) + np.repeat(starts[word] - ends + lengths[word], lengths[word])
-        text_ends = ends[np.cumsum(pc.list_value_length(split).to_numpy()) - 1]
-        packed = np.insert(np.frombuffer(b"".join(ids), "<u4")[places], text_ends, end_token).astype("<u4", copy=False)
-        offsets = np.concatenate([[0], text_ends + np.arange(1, len(texts) + 1)]) * 4
+        counts = lengths[word]
+        ends = np.cumsum(counts, dtype=np.int32)
+        places = np.repeat(starts[word] - ends + counts, counts)
+        places += np.arange(len(places), dtype=np.int32)
+        packed = np.frombuffer(b"".join(ids), "<u4")[places]
+        offsets = np.concatenate([[0], ends[np.cumsum(pc.list_value_length(split).to_numpy()) - 1]]) * 4
         if len(self.words) > self.remembered:
             self.words = short_words(self.words, self.remembered) | {"": b""}
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(packed)])
