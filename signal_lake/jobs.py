@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signal_lake.lake import datasets, gold, lifecycle, maintenance, publication, rebuild, refine, silver
+from signal_lake.lake import datasets, extension, gold, lifecycle, maintenance, publication, rebuild, refine, silver
 from signal_lake.sources import external
 from signal_lake.lake.layout import LakePaths
 
@@ -373,6 +373,12 @@ def stream_catchup(spark: SparkSession, root: str, lake_root: str | None = None)
     return silver.read_silver(spark, lake).select(*SILVER_RESULT_COLUMNS)
 
 
+def extend_silver_schema(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Write Silver with a typed column for each field outside the canonical schema, and return these fields."""
+    lines = read_table(spark, root, "bronze_lines").filter(refine.is_bronze_ndjson(F.col("file_path")))
+    return extension.extend_silver(spark, lines, LakePaths(lake_root or scratch_path(spark, "lake")))
+
+
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     """Every Bronze line that cannot become a Silver row, with its file, line number and kind."""
     lines = read_table(spark, root, "bronze_lines").filter(refine.is_bronze_ndjson(F.col("file_path")))

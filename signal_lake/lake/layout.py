@@ -4,6 +4,7 @@
 
     <root>/bronze/...                 raw NDJSON as landed (and compacted Parquet beside it)
     <root>/silver/                    canonical rows, partitioned by part (a batch or a merge), kind, event_date
+    <root>/silver-extended/           canonical rows with typed columns for extra fields
     <root>/gold/<table>/              one Parquet table per aggregate
     <root>/_quarantine/               bad lines, partitioned by batch_id
     <root>/_audit/ingest_stats/       per-file refinement counts, partitioned by batch_id
@@ -37,6 +38,10 @@ class LakePaths:
     def silver(self) -> str:
         return self._join(self.silver_dir)
 
+    @property
+    def extended(self) -> str:
+        return self._join(f"{self.silver_dir}-extended")
+
     @property
     def gold(self) -> str:
         return self._join("gold")
