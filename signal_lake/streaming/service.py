@@ -18,7 +18,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signal_lake.lake import maintenance
+from signal_lake.lake import live, maintenance
 from signal_lake.lake.layout import LakePaths
 from signal_lake.lake.silver import read_if_exists
 from signal_lake.lake.rebuild import current_lake
@@ -46,15 +46,16 @@ def _record(spark: SparkSession, lake: LakePaths, task: str, when: datetime, det
 
 def run_due_maintenance(spark: SparkSession, lake: LakePaths, now: datetime,
                         compaction_every_s: int = COMPACTION_EVERY_S, retention_every_s: int = RETENTION_EVERY_S) -> None:
-    """Run compaction and retention if their period has passed since their last run."""
+    """Run compaction, merging of Silver batches and retention if their period has passed since their last run."""
     for task, every, job in (
-        ("compaction", compaction_every_s, lambda: maintenance.compact(spark, lake, now)),
-        ("retention", retention_every_s, lambda: maintenance.expire(spark, lake, now)),
+        ("compaction", compaction_every_s, lambda: maintenance.compact(spark, lake, now).count()),
+        ("merging", compaction_every_s, lambda: live.merge_batches(spark, lake)),
+        ("retention", retention_every_s, lambda: maintenance.expire(spark, lake, now).count()),
     ):
         last = _last_run(spark, lake, task)
         naive_now = now.astimezone(timezone.utc).replace(tzinfo=None) if now.tzinfo else now
         if last is None or (naive_now - last).total_seconds() >= every:
-            done = job().count()
+            done = job()
             _record(spark, lake, task, naive_now, f"{done} rows")
 
 
