@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from signal_lake import jobs
-from signal_lake.lake import extension, refine, silver
+from signal_lake.lake import extension, refine
 from signal_lake.lake.layout import LakePaths
 from signal_lake.schema import COLUMN_NAMES
 
