@@ -18,7 +18,7 @@ from signal_lake.lake.layout import LakePaths
 
 from signal_lake.operators.quantiles import latency_summary as _latency_summary
 from signal_lake.operators import graph
-from signal_lake.plans import analytics, correlations, incidents, replay, reports, sql_surface
+from signal_lake.plans import analytics, configurations, correlations, incidents, replay, reports, restarts, sql_surface
 from signal_lake.plans.views import register_signal_views
 from signal_lake.session import scratch_path
 from signal_lake.sources.tables import read_signals, read_table
@@ -112,6 +112,16 @@ def incident_windows(spark: SparkSession, root: str, gap_ms: int = incidents.GAP
     return incidents.incident_windows(telemetry(spark, root), gap_ms)
 
 
+def pod_restart_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Restarts of every pod over time, with the running total and the scenario that ran at each."""
+    return restarts.pod_restart_timeline(telemetry(spark, root))
+
+
+def best_run_configs(spark: SparkSession, root: str) -> DataFrame:
+    """For each pod count, the successful run configurations that no other beats on replicas and speed."""
+    return configurations.best_run_configs(telemetry(spark, root))
+
+
 # --- latency ----------------------------------------------------------------------
 
 

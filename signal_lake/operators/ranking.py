@@ -1,10 +1,12 @@
-"""The first rows of every group."""
+"""Ranks, medians and the first rows of every group, with no task for a whole group."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signal_lake.operators.running import running
+
 
 def first_rows(df: DataFrame, group: str, order: list[Column], limit: int, position: str = "position", splits: int = 64) -> DataFrame:
     """The first ``limit`` rows of each group in the given order, numbered from 1.
@@ -18,3 +20,40 @@ def first_rows(df: DataFrame, group: str, order: list[Column], limit: int, posit
     for keys in ([group, "__split"], [group]):
         dealt = dealt.withColumn(position, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col(position) <= limit)
     return dealt.drop("__split")
+
+
+def value_places(df: DataFrame, keys: list[str], value: str, width: int = 1 << 17) -> DataFrame:
+    """One row for each key and distinct ``value``, an integer column, with where its rows stand in order.
+
+    ``copies`` rows have the value, ``below`` rows of the key have a smaller one,
+    ``values_below`` is the number of those values, and ``rows`` all rows of the
+    key. NULL comes last. No task holds a key: its rows are counted by value first,
+    and one task then takes the values of a range of ``width``, which it cannot
+    hold more of than that.
+    """
+    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("copies"), F.lit(1).cast("long").alias("one"))
+    totals = {"up_to": ("sum", "copies"), "values": ("sum", "one")}
+    placed = running(counted, keys, [F.col(value).asc_nulls_last()], F.expr(f"`{value}` div {width}"), totals)
+    return placed.select(
+        *keys,
+        value,
+        "copies",
+        (F.col("up_to") - F.col("copies")).alias("below"),
+        (F.col("values") - 1).alias("values_below"),
+        F.col("up_to_all").alias("rows"),
+    )
+
+
+def medians(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
+    """The exact median of an integer column for each key, the mean of the middle two if their number is even."""
+    places = value_places(df.where(F.col(value).isNotNull()), keys, value)
+    middle = [F.expr("(rows - 1) div 2"), F.expr("rows div 2")]
+    found = [F.max(F.when((F.col("below") <= at) & (at < F.col("below") + F.col("copies")), F.col(value).cast("double"))) for at in middle]
+    return places.groupBy(*keys).agg(((found[0] + found[1]) / 2).alias(name))
+
+
+def each_copy(df: DataFrame, copies: str, number: str, block: int = 1 << 16) -> DataFrame:
+    """Every row as often as its column ``copies`` says, numbered from 1; blocks keep the lists in memory short."""
+    blocks = df.withColumn("first", F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies), F.lit(block).cast("long"))))
+    last = F.least(F.col("first") + (block - 1), F.col(copies))
+    return blocks.withColumn(number, F.explode(F.sequence(F.col("first"), last))).drop("first")

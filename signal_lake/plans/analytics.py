@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signal_lake.functions.time import asof_nearest, tumbling_window
+from signal_lake.operators.ranking import each_copy, medians, value_places
+from signal_lake.operators.running import join_equal, running
 from signal_lake.operators.sequence import DAY_MS, with_halo
 from signal_lake.plans.reports import (
     BURST_COMPLETE,
@@ -407,8 +409,7 @@ def run_duration_regression(df: DataFrame) -> DataFrame:
         F.var_pop(y).alias("_vy"),
         F.avg(x).alias("_mx"),
         F.avg(y).alias("_my"),
-        F.median(y).alias("median_ms"),
-    )
+    ).join(medians(runs, ["gateway_replicas"], "elapsed_ms", "median_ms"), "gateway_replicas")
     # Built from population moments with try_divide, so a constant input or a
     # single run gives NULL instead of a division-by-zero error.
     vx, vy, n = F.col("_vx"), F.col("_vy"), F.col("runs")
@@ -488,23 +489,29 @@ def experiment_health_flags(df: DataFrame) -> DataFrame:
 def run_speed_distribution(df: DataFrame) -> DataFrame:
     """Row number, dense rank, percent rank, cumulative share and quartile of each run's duration."""
     runs = df.filter((F.col("signal_type") == "experiment_result") & F.col("elapsed_ms").isNotNull())
-    # Ranks see ties by duration; numbering and quartiles break them by
-    # experiment and scenario so that reruns number rows the same way. The
-    # second order extends the first, so one sort serves both windows.
-    by_duration = Window.partitionBy("pods_requested").orderBy("elapsed_ms")
-    numbered = Window.partitionBy("pods_requested").orderBy(
-        "elapsed_ms", F.col("experiment_id").asc_nulls_last(), F.col("scenario").asc_nulls_last()
-    )
-    return runs.select(
+    by_value = ["pods_requested", "elapsed_ms"]
+    places = value_places(runs, ["pods_requested"], "elapsed_ms").withColumnRenamed("copies", "tied")
+    # Numbering and quartiles break ties by experiment and scenario, so that
+    # reruns number rows the same way. Rows equal in all four follow each other.
+    equal = runs.groupBy(*by_value, "experiment_id", "scenario").agg(F.count(F.lit(1)).alias("copies"))
+    names = [F.col("experiment_id").asc_nulls_last(), F.col("scenario").asc_nulls_last()]
+    within = running(equal, by_value, names, F.col("experiment_id"), {"up_to": ("sum", "copies")})
+    placed = each_copy(join_equal(within, places, by_value), "copies", "copy")
+    numbered = placed.withColumn("row_num", F.expr("below + up_to - copies + copy"))
+    # The first rows % 4 quartiles hold one row more than the others.
+    small, larger = "greatest(rows div 4, 1)", "(rows % 4) * (rows div 4 + 1)"
+    quartile = f"""case when row_num <= {larger} then (row_num - 1) div (rows div 4 + 1) + 1
+        else rows % 4 + (row_num - 1 - {larger}) div {small} + 1 end"""
+    return numbered.select(
         "experiment_id",
         "scenario",
         "pods_requested",
         "elapsed_ms",
-        F.row_number().over(numbered).cast("long").alias("row_num"),
-        F.dense_rank().over(by_duration).cast("long").alias("dense_rank"),
-        F.percent_rank().over(by_duration).alias("pct_rank"),
-        F.cume_dist().over(by_duration).alias("cume"),
-        F.ntile(4).over(numbered).cast("long").alias("quartile"),
+        "row_num",
+        (F.col("values_below") + 1).alias("dense_rank"),
+        F.expr("if(rows > 1, below / greatest(rows - 1, 1), 0D)").alias("pct_rank"),
+        F.expr("(below + tied) / rows").alias("cume"),
+        F.expr(quartile).alias("quartile"),
     )
 
 

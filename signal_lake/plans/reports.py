@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signal_lake.operators.ranking import value_places
+from signal_lake.operators.running import join_equal
 from signal_lake.schema import COLUMN_NAMES
 
 DEFAULT_EXPERIMENT = "soak-gw-baseline"
@@ -261,10 +263,10 @@ def config_comparison(df: DataFrame) -> DataFrame:
     its pods can rank first.
     """
     runs = df.filter(F.col("signal_type") == "experiment_result")
-    w = Window.partitionBy("pods_requested").orderBy(F.col("elapsed_ms").asc_nulls_last())
+    places = value_places(runs, ["pods_requested"], "elapsed_ms").select("pods_requested", "elapsed_ms", "below")
     duration = secs(F.col("elapsed_ms"))
     return (
-        runs.select(
+        join_equal(runs, places, ["pods_requested", "elapsed_ms"]).select(
             "experiment_id",
             "scenario",
             F.col("gateway_replicas").alias("gw"),
@@ -276,7 +278,7 @@ def config_comparison(df: DataFrame) -> DataFrame:
             "init_containers",
             duration.alias("duration_secs"),
             ratio(F.col("pods_requested"), duration).alias("pods_per_sec"),
-            F.rank().over(w).cast("long").alias("speed_rank"),
+            (F.col("below") + 1).alias("speed_rank"),
         )
         .orderBy(F.col("pods_requested").asc_nulls_last(), F.col("speed_rank").asc_nulls_last())
     )
