@@ -18,9 +18,9 @@ from signal_lake.lake.layout import LakePaths
 
 from signal_lake.operators.quantiles import latency_summary as _latency_summary
 from signal_lake.operators import graph
-from signal_lake.plans import analytics, configurations, correlations, incidents, replay, reports, restarts, sql_surface
+from signal_lake.plans import analytics, configurations, correlations, incidents, replay, reports, restarts, sql_replay, sql_surface
 from signal_lake.plans.views import register_signal_views
-from signal_lake.session import scratch_path
+from signal_lake.session import ensure_utc, scratch_path
 from signal_lake.sources.tables import read_signals, read_table
 
 TIMELINE_COLUMNS = ["position", "timestamp", "timestamp_ms", "signal_type", "pod", "event_type", "metric_name", "message"]
@@ -320,7 +320,7 @@ def signal_tables(spark: SparkSession, root: str, output: str | None = None) ->
     path = output or scratch_path(spark, "signals")
     df = telemetry(spark, root)
     external.export_partitioned(df, path, ["signal_type"])
-    by_kind = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    by_kind = external.read_exported(spark, path, df.schema, ["signal_type"])
     register_signal_views(by_kind)
     return analytics.signal_kind_counts(by_kind)
 
@@ -485,8 +485,7 @@ def export_partitioned(spark: SparkSession, root: str, output: str | None = None
     path = output or scratch_path(spark, "export")
     df = telemetry(spark, root).withColumn("event_date", F.to_date(F.timestamp_millis("timestamp_ms")))
     external.export_partitioned(df, path, ["signal_type", "event_date"])
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields])
-    return external.partition_counts(spark, path, schema, ["signal_type", "event_date"])
+    return external.partition_counts(spark, path, df.schema, ["signal_type", "event_date"])
 
 
 # --- SQL, tools and the request log --------------------------------------------------------
@@ -518,6 +517,20 @@ def replay_query_log(spark: SparkSession, root: str) -> DataFrame:
     return replay.replay(read_table(spark, root, "query_log"), read_table(spark, root, "compare_requests"), telemetry(spark, root))
 
 
+def replay_sql_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct SQL statement of the request log, run again over the lake's tables, with its old and new row counts.
+
+    The statements see ``events``, ``events_<kind>``, ``gold_summaries`` and the time functions in a session of their own.
+    """
+    lake = LakePaths(scratch_path(spark, "lake"))
+    gold.materialize_gold(spark, telemetry(spark, root), lake).collect()
+    session = spark.newSession()
+    ensure_utc(session)
+    sql_surface.register_tables(session, telemetry(session, root))
+    gold.gold_union(session, lake).createOrReplaceTempView("gold_summaries")
+    return sql_replay.replay_statements(session, sql_replay.logged_statements(read_table(spark, root, "query_log")))
+
+
 HOT_GATEWAY_POD = "token-gateway-7f9c5d8b44-hx2lq"
 
 
