@@ -102,6 +102,18 @@ def gold_phase_timings(spark: SparkSession, root: str, lake_root: str | None = N
     return gold.read_gold(spark, lake, "phase_timings").orderBy(*[F.col(c).asc_nulls_last() for c in ("experiment_id", "scenario", "timestamp")])
 
 
+def network_aggregates(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Traffic between workloads per experiment and scenario, published as a Gold table."""
+    lake = LakePaths(lake_root or scratch_path(spark, "lake"))
+    gold.publish(spark, analytics.network_aggregates(telemetry(spark, root)), lake, "network_aggregates")
+    return gold.read_gold(spark, lake, "network_aggregates")
+
+
+def scenario_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each scenario followed through all experiments that ran it, with a verdict against the one before."""
+    return analytics.scenario_history(telemetry(spark, root))
+
+
 def publish_experiment_reports(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Publish six reports for every experiment as tables, and return how many rows each experiment has in each."""
     return publication.publish_reports(spark, telemetry(spark, root), LakePaths(lake_root or scratch_path(spark, "lake")))

@@ -737,3 +737,52 @@ def burst_ramp_times(df: DataFrame, share: float = 0.9) -> DataFrame:
         *keys, "ticks", "peak_running", "first_tick_ms", "reached_ms",
         (F.col("reached_ms") - F.col("first_tick_ms")).alias("ramp_ms"),
     )
+
+
+def network_aggregates(df: DataFrame) -> DataFrame:
+    """Gold: network flows between workloads per experiment and scenario, with drops, HTTP errors and secrets traffic."""
+    source, destination = (workload_name(strip_blanks(F.col(c))) for c in ("src_pod", "dst_pod"))
+    return (
+        df.filter(F.col("signal_type") == "flow")
+        .groupBy("experiment_id", "scenario", source.alias("source"), destination.alias("destination"), "protocol")
+        .agg(
+            F.count(F.lit(1)).alias("flows"),
+            F.count_if(F.col("verdict") == DROPPED).alias("dropped"),
+            F.count_if(F.col("http_code") >= 400).alias("http_errors"),
+            F.count_if("akeyless_flow").alias("secrets_flows"),
+        )
+    )
+
+
+def scenario_history(df: DataFrame, bin_ms: int = DAY_MS) -> DataFrame:
+    """Each scenario's experiments in order of their start, each compared with the one before.
+
+    The verdict follows ``experiment_diff``: more than one point of injection
+    rate makes a difference. A scenario that every experiment runs is split into
+    time bins, each with the last experiment before it copied in.
+    """
+    bursts = df.filter(
+        (F.col("event_type") == BURST_COMPLETE)
+        & F.col("experiment_id").isNotNull()
+        & F.col("scenario").isNotNull()
+        & F.col("timestamp_ms").isNotNull()
+    )
+    rate = F.col("injection_rate_pct")
+    tried = bursts.groupBy("scenario", "experiment_id").agg(
+        F.min("timestamp_ms").alias("started_ms"),
+        F.count(F.lit(1)).alias("bursts"),
+        F.max(F.when(~F.isnan(rate), rate)).alias("rate"),
+        F.max("elapsed_ms").alias("duration_ms"),
+    )
+    split = with_halo(tried, ["scenario"], "started_ms", ["started_ms", "experiment_id"], bin_ms, rows_before=1)
+    before = Window.partitionBy("scenario", "_bin").orderBy("started_ms", "experiment_id")
+    compared = split.select("*", F.lag(F.struct("experiment_id", "rate", "duration_ms")).over(before).alias("previous"))
+    gained = F.col("rate") - F.col("previous.rate")
+    verdict = F.when(F.col("rate") > F.col("previous.rate") + 1, "BETTER").when(F.col("rate") < F.col("previous.rate") - 1, "WORSE")
+    return compared.filter(~F.col("_halo")).select(
+        *tried.columns,
+        F.col("previous.experiment_id").alias("previous_experiment"),
+        gained.alias("rate_delta"),
+        (F.col("duration_ms") - F.col("previous.duration_ms")).alias("ms_delta"),
+        F.when(F.col("previous").isNotNull(), verdict.otherwise("SAME")).alias("verdict"),
+    )
