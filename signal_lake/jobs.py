@@ -287,6 +287,11 @@ def rolling_cpu(spark: SparkSession, root: str) -> DataFrame:
     return analytics.rolling_cpu(telemetry(spark, root))
 
 
+def cpu_over_last_scrapes(spark: SparkSession, root: str, scrapes: int = 3) -> DataFrame:
+    """Mean and peak CPU of each experiment over its latest three sampling times."""
+    return analytics.cpu_over_last_scrapes(telemetry(spark, root), scrapes)
+
+
 def poll_tick_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Change in running pods and time between successive poll ticks of each scenario."""
     return analytics.poll_tick_deltas(telemetry(spark, root))
@@ -438,6 +443,11 @@ def unrefined_bronze_files(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.unrefined_files(read_table(spark, root, "lake_files"))
 
 
+def gold_refresh_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per Silver batch, how long its files waited from landing until Gold with them was published."""
+    return lifecycle.refresh_lag(*(read_table(spark, root, name) for name in ("silver_batches", "lake_files", "gold_versions")))
+
+
 def file_inventory(spark: SparkSession, root: str, now: datetime = lifecycle.DEFAULT_NOW) -> DataFrame:
     """The lake's files with tier, extension, size, age and compaction eligibility."""
     return lifecycle.inventory(read_table(spark, root, "lake_files"), now)

@@ -155,3 +155,20 @@ def _qualified(spark: SparkSession, root: str) -> str:
     p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return str(fs.makeQualified(p).toString()).rstrip("/")
+
+
+def refresh_lag(batches: DataFrame, files: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each Silver batch, how long its files waited from landing until Gold with them was published.
+
+    A batch counts once however often it was replayed, and its first publication
+    counts. Times are NULL where no file is listed or Gold never took the batch in.
+    """
+    landed = files.select(F.col("path").alias("file_path"), "modified_at")
+    arrivals = batches.select("batch_id", "file_path").distinct().join(landed, "file_path", "left").groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("files"), F.min("modified_at").alias("first_landed_at"), F.max("modified_at").alias("last_landed_at")
+    )
+    published = versions.groupBy("batch_id").agg(F.min("published_at").alias("published_at"))
+    waited = lambda since: (F.unix_micros("published_at") - F.unix_micros(since)) / 1e6
+    return arrivals.join(published, "batch_id", "left").select(
+        *arrivals.columns, "published_at", waited("first_landed_at").alias("longest_lag_secs"), waited("last_landed_at").alias("shortest_lag_secs")
+    )

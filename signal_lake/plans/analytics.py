@@ -786,3 +786,27 @@ def scenario_history(df: DataFrame, bin_ms: int = DAY_MS) -> DataFrame:
         (F.col("duration_ms") - F.col("previous.duration_ms")).alias("ms_delta"),
         F.when(F.col("previous").isNotNull(), verdict.otherwise("SAME")).alias("verdict"),
     )
+
+
+def cpu_over_last_scrapes(df: DataFrame, scrapes: int = 3, bin_ms: int = DAY_MS) -> DataFrame:
+    """Mean and peak CPU of an experiment's pods over its latest sampling times, however far apart those are.
+
+    Every sample of the last ``scrapes`` distinct times counts, so neither the
+    number of pods nor a gap in sampling changes how far back a row looks. Samples are
+    added up by time first: a frame over groups of equal times is then one over rows.
+    """
+    keys = ["experiment_id", "metric_name"]
+    samples = _cpu_samples(df).filter("experiment_id is not null and timestamp_ms is not null and not isnan(metric_value) and metric_value is not null")
+    by_time = samples.groupBy(*keys, "timestamp_ms").agg(
+        F.count(F.lit(1)).alias("samples"), F.sum("metric_value").alias("total"), F.max("metric_value").alias("highest")
+    )
+    split = with_halo(by_time, keys, "timestamp_ms", ["timestamp_ms"], bin_ms, rows_before=scrapes - 1)
+    latest = Window.partitionBy(*keys, "_bin").orderBy("timestamp_ms").rowsBetween(-(scrapes - 1), 0)
+    return split.select(
+        *keys,
+        "timestamp_ms",
+        "samples",
+        (F.sum("total").over(latest) / F.sum("samples").over(latest)).alias("mean_cpu"),
+        F.max("highest").over(latest).alias("peak_cpu"),
+        "_halo",
+    ).filter(~F.col("_halo")).drop("_halo")
