@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from signal_lake.lake import gold
 from signal_lake.lake.layout import LakePaths
-from signal_lake.operators.ranking import first_rows
+from signal_lake.operators.ranking import first_rows, near_start
 from signal_lake.plans import reports
 from signal_lake.schema import COLUMN_NAMES
 
 
 def timelines(df: DataFrame, limit: int = 500) -> DataFrame:
     """The first rows of every experiment's timeline."""
-    first = first_rows(df.select(*COLUMN_NAMES), "experiment_id", reports.timeline_order(), limit)
+    # The first 16 characters of a timestamp are its minute.
+    early = near_start(df.select(*COLUMN_NAMES), "experiment_id", F.substring("timestamp", 1, 16), limit)
+    first = first_rows(early, "experiment_id", reports.timeline_order(), limit)
     return first.select("experiment_id", F.col("position").cast("long"), *[c for c in COLUMN_NAMES if c != "experiment_id"])
 
 

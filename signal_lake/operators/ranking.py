@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signal_lake.operators.running import running
+from signal_lake.operators.running import join_equal, running
 
 
 def first_rows(df: DataFrame, group: str, order: list[Column], limit: int, position: str = "position", splits: int = 64) -> DataFrame:
@@ -22,6 +22,22 @@ def first_rows(df: DataFrame, group: str, order: list[Column], limit: int, posit
     return dealt.drop("__split")
 
 
+def near_start(df: DataFrame, group: str, coarse: Column, limit: int) -> DataFrame:
+    """``df`` without rows that cannot be among the first ``limit`` of their group.
+
+    ``coarse`` must never fall while the order rises, with NULLs last, such as
+    the minute of a time. Rows are counted by it, and a group keeps its
+    values up to the one that reaches the limit, so wide rows far behind it
+    need no sorting. One row for each group is sent to all tasks.
+    """
+    counted = df.groupBy(F.col(group), coarse.alias("__coarse")).agg(F.count(F.lit(1)).alias("__rows"))
+    earlier = Window.partitionBy(group).orderBy(F.col("__coarse").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    reached = counted.withColumn("__before", F.coalesce(F.sum("__rows").over(earlier), F.lit(0))).where(F.col("__before") < limit)
+    ends = reached.groupBy(group).agg(F.max("__coarse").alias("__last"), F.max(F.col("__coarse").isNull()).alias("__all"))
+    kept = join_equal(df, F.broadcast(ends), [group]).where(F.col("__all") | (coarse <= F.col("__last")))
+    return kept.select(*df.columns)
+
+
 def value_places(df: DataFrame, keys: list[str], value: str, width: int = 1 << 17) -> DataFrame:
     """One row for each key and distinct ``value``, an integer column, with where its rows stand in order.
 

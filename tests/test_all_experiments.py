@@ -1,6 +1,7 @@
 """Reports of all experiments equal the single ones; incidents equal a plain loop over the signals."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from signal_lake import jobs
 from signal_lake.lake import gold, publication
 from signal_lake.lake.layout import LakePaths
+from signal_lake.operators.ranking import near_start
 from signal_lake.plans import incidents, reports
 from signal_lake.schema import conform
 
@@ -72,3 +74,10 @@ def test_incidents_add_up_to_the_scorecard(spark, sf_small):
     wanted = {tuple(r) for r in timed.collect() if any(r[1:])}
     sums = jobs.incident_windows(spark, sf_small).groupBy("experiment_id").agg(*[F.sum(c) for c in reports.EVIDENCE_COLUMNS])
     assert {tuple(r) for r in sums.collect()} == wanted
+
+
+def test_only_rows_near_the_start_of_each_group_are_kept(spark):
+    rows = [("long", f"{i:03}") for i in range(500)] + [("long", None)] + [("short", "001"), ("short", None)] + [("untimed", None)] * 3
+    kept = near_start(spark.createDataFrame(rows, "name string, time string"), "name", F.substring("time", 1, 2), 15).collect()
+    assert Counter(r.name for r in kept) == {"long": 20, "short": 2, "untimed": 3}
+    assert max(r.time for r in kept if r.name == "long") == "019"
