@@ -1,5 +1,7 @@
 """Replayed statements: failures stay alone, nothing is written, and counts equal those of the statements."""
 
+from collections import Counter
+
 import pytest
 
 from signal_lake import jobs
@@ -42,6 +44,27 @@ def test_no_folder_is_written(session, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_the_stored_copy_keeps_all_rows_and_sorts_each_file_by_experiment(spark):
+    rows = [(e, i) for i in range(400) for e in ("b", "a", "", None)] + [("a", 1), ("a", 1), (None, None)]
+    events = spark.createDataFrame(rows, "experiment_id string, n int")
+    stored = sql_replay.stored_by_experiment(events)
+    assert stored.schema == events.schema
+    assert Counter(map(tuple, stored.collect())) == Counter(rows)
+    files = stored.inputFiles()
+    assert len(files) >= spark.sparkContext.defaultParallelism
+    for file in files:
+        found = [r.experiment_id for r in spark.read.parquet(file).coalesce(1).collect()]
+        assert found == sorted(found, key=lambda e: (e is not None, e or ""))
+        assert set(found) == {"a", "b", "", None}
+
+
+def test_replayed_statements_read_the_stored_copy(spark, sf_small, monkeypatch):
+    read = []
+    monkeypatch.setattr(sql_replay, "replay_statements", lambda session, statements: read.extend(session.table("events").inputFiles()))
+    jobs.replay_sql_requests(spark, sf_small)
+    assert len(read) >= spark.sparkContext.defaultParallelism
+
+
 def test_every_statement_is_run_and_compared(spark, session):
     log = [("query", "SELECT * FROM events", 5), ("query", "SELECT * FROM events", 5), ("query", "select * from events", 5),
            ("query", "select * from events", 4), ("query", "SELECT 1", None), ("query", "SELEC", 0), ("query", None, 3), ("flows", "SELECT 2", 1)]
